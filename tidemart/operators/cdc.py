@@ -48,25 +48,41 @@ def drop_redeliveries(topic: DataFrame, position: str = "seq") -> DataFrame:
                  F.min_by("arrival_time", position).alias("arrival_time")))
 
 
+def parse_json_once(df: DataFrame, col: str, schema: T.StructType, name: str = "j") -> DataFrame:
+    """Add ``name`` = ``from_json(col)`` computed exactly once per row.
+
+    The parse is wrapped in a one-element ``explode``: a generator is a
+    barrier for predicate pushdown, so later filters on the parsed fields
+    cannot copy the (costly) parse into each pushed-down predicate, and the
+    plan below it stays identical across branches, letting Spark reuse one
+    shuffle for several tables.
+    """
+    j = F.from_json(col, schema, {"columnNameOfCorruptRecord": "_corrupt"})
+    return df.select("*", F.explode(F.array(j)).alias(name))
+
+
 def decode_changes(topic: DataFrame, tables: Iterable[str] | None = None,
                    redeliveries: bool = False) -> DataFrame:
     """Topic rows ``(seq, arrival_time, value)`` -> typed change events.
 
     Tombstones (null values), unparsable texts and events whose ``op`` is not
     one of ``r, c, u, d`` give no row. Unless ``redeliveries`` is set, a text
-    equal to one at a smaller ``seq`` is dropped. ``tables`` keeps only those
-    source tables; the filter runs before the shuffle.
+    equal to one at a smaller ``seq`` is dropped (a hash aggregate on the
+    text after the table filter, so only wanted tables are shuffled).
+    ``tables`` keeps only those source tables.
     """
-    t = topic if redeliveries else drop_redeliveries(topic)
-    j = F.from_json("value", CHANGE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    parsed = (t.where(F.col("value").isNotNull())
-              .select("seq", "arrival_time", F.col("value"), j.alias("j")))
+    t = topic.where(F.col("value").isNotNull()).select("seq", "arrival_time", "value")
+    parsed = parse_json_once(t, "value", CHANGE_SCHEMA)
     ok = (F.col("j").isNotNull() & F.col("j._corrupt").isNull()
           & json_object_text(F.col("value")) & F.col("j.op").isin(CHANGE_OPS))
     if tables is not None:
         ok = ok & F.col("j.source")["table"].isin(list(tables))
+    parsed = parsed.where(ok)
+    if not redeliveries:
+        kept = drop_redeliveries(parsed.select("seq", "arrival_time", "value"))
+        parsed = parse_json_once(kept, "value", CHANGE_SCHEMA)
     ts = F.trim(F.col("j.ts_ms")).try_cast("bigint")
-    return parsed.where(ok).select(
+    return parsed.select(
         "seq", "arrival_time",
         F.col("j.source")["db"].alias("db"),
         F.col("j.source")["table"].alias("table_name"),

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tidemart.functions.times import DAY_MS, date_text, local_date
 from tidemart.functions.values import as_int, as_long
-from tidemart.operators.cdc import drop_redeliveries, json_object_text
+from tidemart.operators.cdc import drop_redeliveries, json_object_text, parse_json_once
 from tidemart.operators.skew import attach_per_key
 
 S = T.StringType()
@@ -37,8 +37,7 @@ KINDS = ("err", "start", "page", "display", "action")
 
 
 def _parsed(topic: DataFrame) -> DataFrame:
-    j = F.from_json("value", LOG_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    return topic.select("log_id", "value", j.alias("j"))
+    return parse_json_once(topic.select("log_id", "value"), "value", LOG_SCHEMA)
 
 
 def _good() -> Column:
