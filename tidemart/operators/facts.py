@@ -15,7 +15,22 @@ from tidemart.functions.values import as_int, as_long, as_money
 from tidemart.operators.cdc import latest_per_key, row_image, status_transition, table_changes
 from tidemart.operators.dims import decode
 
-A, B = F.col("after"), F.col("before")
+
+
+class _Image:
+    """Lazy accessor of an image column: ``A["id"]`` is ``col("after")["id"]``."""
+
+    def __init__(self, name: str):
+        self.name = name
+
+    def __getitem__(self, key: str) -> Column:
+        return F.col(self.name)[key]
+
+    def isNotNull(self) -> Column:
+        return F.col(self.name).isNotNull()
+
+
+A, B = _Image("after"), _Image("before")
 
 # Order status codes as the jobs use them.
 ORDER_PLACED, ORDER_PAID, ORDER_CANCELLED, ORDER_FINISHED = "1001", "1002", "1003", "1004"

@@ -162,7 +162,7 @@ def flag_contains(reviews: DataFrame, lexicon: DataFrame, text_col: str = "msg")
         found = _contains_large(reviews.sparkSession, words)(text)
     todo = F.col("violation_grade") == ""
     r = reviews.withColumn("_found", F.when(todo, found))
-    hit = todo & F.col("_found").isNotNull() & (F.col("_found") != "")
-    return (r.withColumn("violation_grade", F.when(hit, F.lit(GRADE_CONTAINS)).otherwise(F.col("violation_grade")))
-            .withColumn("violation_msg", F.when(hit, F.col("_found")).otherwise(F.col("violation_msg")))
-            .drop("_found"))
+    r = r.withColumn("_hit", todo & F.col("_found").isNotNull() & (F.col("_found") != ""))
+    return (r.withColumn("violation_grade", F.when(F.col("_hit"), F.lit(GRADE_CONTAINS)).otherwise(F.col("violation_grade")))
+            .withColumn("violation_msg", F.when(F.col("_hit"), F.col("_found")).otherwise(F.col("violation_msg")))
+            .drop("_found", "_hit"))

@@ -115,7 +115,8 @@ def merge_partial_update(spark: SparkSession, updates: DataFrame, path: str, key
                          *[F.when(F.col(c).isNotNull(), order).alias(f"_v_{c}") for c in cols])
     if _exists(spark, path):
         touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-        old = spark.read.parquet(path).where(F.col(partition_col).isin(touched))
+        old = (spark.read.parquet(path).withColumn(partition_col, F.col(partition_col).cast("string"))
+               .where(F.col(partition_col).isin(touched)))
         new = new.unionByName(old.select(*new.columns))
     aggs = [F.max("_v").alias("_v")]
     for c in cols:
@@ -131,7 +132,8 @@ def merge_partial_update(spark: SparkSession, updates: DataFrame, path: str, key
 def read_lake(spark: SparkSession, path: str, cols: list[str], partition: str | None = None,
               partition_col: str = "ds") -> DataFrame:
     """The lake table (optionally one partition, pruned at the scan) without version fields."""
-    t = spark.read.parquet(path)
+    # Partition values are text (day names), whatever type the folder names suggest.
+    t = spark.read.parquet(path).withColumn(partition_col, F.col(partition_col).cast("string"))
     if partition is not None:
         t = t.where(F.col(partition_col) == partition)
     return t.select(*[F.col("_v.ts_ms").alias("ts_ms") if c == "ts_ms" else F.col(c) for c in cols])
