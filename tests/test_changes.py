@@ -114,3 +114,20 @@ def test_lake_merge_is_order_independent(spark):
 
 def test_shard_of_key_15_over_128_shards(spark):
     assert spark.range(1).select(shard_of(F.lit("15"), 128)).first()[0] == "0115"
+
+
+def test_snapshot_events_round_trip(spark):
+    t = spark.createDataFrame([(1, "a", 2.5), (2, None, 3.0)], "id long, name string, price double")
+    ev = cdc.snapshot_events(t, "things", "shop_db", DAY0_MS)
+    state = cdc.current_table_state(ev).collect()
+    got = sorted((r.row_id, r.row.get("name"), float(r.row["price"])) for r in state)
+    assert got == [("1", "a", 2.5), ("2", None, 3.0)]
+    assert {r.op for r in ev.collect()} == {"r"}
+
+
+def test_scan_dim_point_get_and_projection(spark):
+    dims_df = spark.createDataFrame([("dim_a", "1", {"id": "1", "x": "p"}), ("dim_a", "2", {"id": "2", "x": "q"}),
+                                     ("dim_b", "1", {"id": "1"})], "sink_table string, row_key string, cells map<string,string>")
+    got = rules.scan_dim(dims_df, "dim_a", row_keys=["2"], columns=["x"]).collect()
+    assert [(r.row_key, r.x) for r in got] == [("2", "q")]
+    assert rules.scan_dim(dims_df, "dim_a").count() == 2

@@ -203,3 +203,20 @@ def change_audit(changes: DataFrame) -> DataFrame:
     ).where(F.col("id").isNotNull())
     latest = F.max_by(F.struct("op", "db_name", "t_name", "log_before", "log_after", "ts"), "seq")
     return rows.groupBy("id").agg(latest.alias("_l")).select("id", "_l.*")
+
+
+def snapshot_events(table: DataFrame, table_name: str, db: str, ts_ms: int,
+                    first_seq: int = 0) -> DataFrame:
+    """An initial load of a table as ``op = 'r'`` change events, to put ahead of its change log.
+
+    Every column becomes a text cell of the ``after`` image; ``seq`` numbers
+    the rows after ``first_seq`` so they sort before later changes.
+    """
+    cells = F.create_map(*[x for c in table.columns for x in (F.lit(c), F.col(c).cast("string"))])
+    return table.select(
+        (F.lit(first_seq) + F.monotonically_increasing_id()).alias("seq"),
+        F.timestamp_millis(F.lit(ts_ms)).alias("arrival_time"),
+        F.lit(db).alias("db"), F.lit(table_name).alias("table_name"), F.lit("r").alias("op"),
+        F.lit(ts_ms).cast("bigint").alias("ts_ms"), F.lit(ts_ms).cast("bigint").alias("source_ts_ms"),
+        F.timestamp_millis(F.lit(ts_ms)).alias("event_time"),
+        F.lit(None).cast("map<string,string>").alias("before"), cells.alias("after"))

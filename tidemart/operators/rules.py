@@ -160,3 +160,17 @@ def fact_routing(rule_changes: DataFrame, changes: DataFrame) -> DataFrame:
     img = F.when(F.col("c.op") == "d", F.col("c.before")).otherwise(F.col("c.after"))
     return j.select("v.sink_table", "c.seq", "c.ts_ms",
                     keep_columns(img, F.col("v.sink_columns")).alias("data"))
+
+
+def scan_dim(dims: DataFrame, sink_table: str, row_keys: list[str] | None = None,
+             columns: list[str] | None = None, limit: int | None = None) -> DataFrame:
+    """Inspect one dimension table: point gets by row key, a bounded preview, a column projection.
+
+    ``limit`` is a preview size for interactive inspection, not part of any job.
+    """
+    t = dims.where(F.col("sink_table") == sink_table)
+    if row_keys is not None:
+        t = t.where(F.col("row_key").isin(row_keys))
+    if columns is not None:
+        t = t.select("row_key", *[F.col("cells")[c].alias(c) for c in columns])
+    return t.limit(limit) if limit is not None else t

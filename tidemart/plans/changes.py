@@ -116,3 +116,15 @@ def dictionary_as_of(spark: SparkSession, root: str) -> DataFrame:
     pays = successful_payments(changes(spark, root, DB_CHANGES, ["payment_info"]))
     j = dims.decode_as_of(pays, versions, "payment_type_code", "ts_ms", "payment_type_name")
     return j.select("seq", "order_id", "ts_ms", "payment_type_code", "payment_type_name")
+
+
+def publish_dimensions(spark: SparkSession, root: str, out: str) -> None:
+    """Write every dimension table keyed by row key (one folder per sink table)."""
+    from tidemart.sources.sinks import write_dimension_tables
+    write_dimension_tables(dimension_sync(spark, root), out)
+
+
+def publish_fact_topics(spark: SparkSession, root: str, out: str) -> None:
+    """Write each routed change to the topic named by its sink table."""
+    from tidemart.sources.sinks import write_routed
+    write_routed(fact_routing(spark, root), out)

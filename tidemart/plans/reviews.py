@@ -69,3 +69,16 @@ def review_blacklist_feed(spark: SparkSession, root: str) -> DataFrame:
     lex = lexicon_build(spark, root)
     g = text.flag_exact(_graded_input(spark, root), lex)
     return text.flag_contains(g, lex).select(*GRADED_COLUMNS)
+
+
+def publish_blacklist_feed(spark: SparkSession, root: str, out: str) -> None:
+    """Build the lexicon first, then grade and publish the feed to its topic and the serving store."""
+    from tidemart.session import scratch_path
+    from tidemart.sources import sinks
+    lexicon_path = f"{out}/lexicon"
+    lexicon_build(spark, root).write.mode("overwrite").parquet(lexicon_path)
+    lex = spark.read.parquet(lexicon_path)
+    g = text.flag_contains(text.flag_exact(_graded_input(spark, root), lex), lex).select(*GRADED_COLUMNS)
+    g = g.checkpoint()
+    sinks.write_topic(g, f"{out}/blacklist_feed")
+    sinks.write_serving(g, scratch_path(spark, "blacklist_serving"), ["order_id", "ts_ms"])

@@ -53,3 +53,26 @@ def catalog_tables(spark: SparkSession, root: str) -> DataFrame:
     listed = [(t.name, t.tableType, spark.table(f"{db}.{t.name}").count()) for t in spark.catalog.listTables(db)]
     return spark.createDataFrame(listed, "table_name string, table_type string, row_count bigint").withColumn(
         "database", F.lit(db))
+
+
+def apply_dimension_catalog(spark: SparkSession, rule_changes: DataFrame, database: str, base: str) -> DataFrame:
+    """Create, drop and recreate dimension tables in a catalog as dimension rules change.
+
+    ``r``/``c`` create a sink table, ``d`` drops it, ``u`` drops and recreates
+    it (its rows are then rebuilt from the change log by the dimension sync).
+    Rule changes are few, so they are applied from the driver in order.
+    """
+    from tidemart.operators.rules import sync_actions
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{base}'")
+    actions = sync_actions(rule_changes).orderBy("ts_ms", "seq").collect()
+    for a in actions:
+        if a.sink_table is None:
+            continue
+        name = f"{database}.{a.sink_table}"
+        if a.action in ("drop", "recreate"):
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if a.action in ("create", "recreate"):
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (row_key STRING, cells MAP<STRING, STRING>) "
+                      f"USING parquet LOCATION '{base}/{a.sink_table}'")
+    listed = [(t.name,) for t in spark.catalog.listTables(database)]
+    return spark.createDataFrame(listed, "table_name string")

@@ -67,3 +67,13 @@ def error_log_facts(spark: SparkSession, root: str) -> DataFrame:
 def day_partition_buckets(spark: SparkSession, root: str) -> DataFrame:
     """Line counts per day partition (``error_bucket`` for unreadable lines)."""
     return logs.day_partition_counts(app_logs(spark, root))
+
+
+def publish_log_outputs(spark: SparkSession, root: str, out: str) -> None:
+    """Write the dirty topic and the five split topics; error rows carry the whole record."""
+    from tidemart.sources.sinks import write_topic
+    topic = app_logs(spark, root)
+    write_topic(logs.quarantine(topic), f"{out}/dirty")
+    split = logs.split_log(logs.cleaned(topic))
+    for kind in logs.KINDS:
+        write_topic(split.where(F.col("kind") == kind).drop("kind"), f"{out}/{kind}")

@@ -157,3 +157,18 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def join_path(*parts: str) -> str:
     return os.path.join(*parts)
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
+               mode: str = "append") -> None:
+    """Write summary rows to a SQL serving store, snake_case names."""
+    w = df.toDF(*[_snake(c) for c in df.columns]).write.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        w = w.option(k, v)
+    w.mode(mode).save()
+
+
+def write_dimension_tables(dims: DataFrame, path: str) -> None:
+    """Write each dimension table keyed by row key: one folder per sink table, rows sorted by key."""
+    (dims.repartition("sink_table").sortWithinPartitions("sink_table", "row_key")
+     .write.mode("overwrite").partitionBy("sink_table").parquet(path))

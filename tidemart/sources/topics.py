@@ -73,3 +73,21 @@ def read_log_files(spark: SparkSession, folder: str, max_files: int | None = Non
         r = r.option("maxFilesPerTrigger", max_files)
     lines = r.load(folder)
     return lines.select(F.input_file_name().alias("file"), F.col("value"))
+
+
+def read_jdbc(spark: SparkSession, url: str, query: str, properties: dict | None = None,
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              partitions: int | None = None) -> DataFrame:
+    """A SQL table or query as rows (rules, backfills, summaries read back).
+
+    With ``partition_column`` the read is split into ``partitions`` range
+    queries that run in parallel.
+    """
+    r = spark.read.format("jdbc").option("url", url).option("query" if partition_column is None else "dbtable",
+                                                             query if partition_column is None else f"({query}) q")
+    for k, v in (properties or {}).items():
+        r = r.option(k, v)
+    if partition_column is not None:
+        r = (r.option("partitionColumn", partition_column).option("lowerBound", lower)
+             .option("upperBound", upper).option("numPartitions", partitions or 8))
+    return r.load()
