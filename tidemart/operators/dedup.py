@@ -81,17 +81,37 @@ def _bloom_partition(keys: list[str], capacity: int, fp_rate: float):
     return run
 
 
+ORDER_COLUMNS = ["ts_ms", "order_id", "info_ts_ms", "info_order_status"]
+
+
+def _first_in_batch(keys: list[str]):
+    """Map-side combiner: keep each key's first row (in event order) of every Arrow batch."""
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf
+                continue
+            ordered = pdf.sort_values(["ts_ms", "info_ts_ms", "info_order_status"],
+                                      ascending=[True, True, False], kind="stable", na_position="last")
+            yield ordered.drop_duplicates(subset=keys, keep="first")
+    return run
+
+
 def dedup_approx(wide: DataFrame, capacity: int = 1_000_000, fp_rate: float = 0.01,
                  partitions: int | None = None) -> DataFrame:
     """Approximate dedup on ``(order_id, ts_ms)`` with per-partition scalable Bloom filters.
 
-    Rows are hash-partitioned by key and taken in event order; each of the
-    ``partitions`` filters starts sized for ``capacity / partitions`` keys.
+    Repeats inside each input batch are dropped before the shuffle (a
+    combiner), so a key holding a large share of the rows reaches its
+    partition at most once per batch. Rows are then hash-partitioned by key
+    and taken in event order; each of the ``partitions`` filters starts sized
+    for ``capacity / partitions`` keys.
     """
     spark = wide.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_part = max(1, math.ceil(capacity / n))
-    ordered = (wide.repartition(n, *DEDUP_KEYS)
+    combined = wide.mapInPandas(_first_in_batch(DEDUP_KEYS), wide.schema)
+    ordered = (combined.repartition(n, *DEDUP_KEYS)
                .sortWithinPartitions("ts_ms", "order_id", F.col("info_ts_ms").asc_nulls_last(),
                                      F.col("info_order_status").desc_nulls_last()))
     return ordered.mapInPandas(_bloom_partition(DEDUP_KEYS, per_part, fp_rate), ordered.schema)
