@@ -73,12 +73,13 @@ def test_repair_orders_by_event_time_not_arrival(spark):
     assert _repaired(spark, vals) == ["0", "1"]
 
 
-def test_salted_attach_matches_plain_join(spark):
+def test_split_hot_key_join_matches_plain_join(spark):
     rows = [(i, "hot" if i % 3 else f"k{i}") for i in range(300)]
     big = spark.createDataFrame(rows, "rid long, key string")
     per_key = big.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("rid").alias("first"))
-    salted = attach_per_key(big, per_key, "key", "n", "rid", rows_per_task=10)
+    salted = attach_per_key(big, per_key, "key", "n", rows_per_task=10)
     plain = big.join(per_key.drop("n"), "key", "left")
+    assert salted.where("key = 'hot'").count() == 200
     assert sorted(salted.collect()) == sorted(plain.select(*salted.columns).collect())
 
 

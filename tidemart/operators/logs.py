@@ -77,7 +77,7 @@ def repair_is_new(recs: DataFrame, rows_per_task: int | None = None) -> DataFram
         F.date_sub(local_date("_first.ts"), 1))
     per_mid = per_mid.select("_mid", "_n", stored.alias("_stored"))
     kw = {} if rows_per_task is None else {"rows_per_task": rows_per_task}
-    joined = attach_per_key(recs.withColumn("_mid", mid), per_mid, "_mid", "_n", "log_id", **kw)
+    joined = attach_per_key(recs.withColumn("_mid", mid), per_mid, "_mid", "_n", **kw)
     repaired = (F.when((flag == "1") & F.col("_stored").isNotNull()
                        & (local_date("ts") != F.col("_stored")), F.lit("0")).otherwise(flag))
     return (joined.withColumn("is_new_raw", flag)
