@@ -42,10 +42,10 @@ def drop_redeliveries(topic: DataFrame, position: str = "seq") -> DataFrame:
     A hash aggregate on the text with map-side combining, so repeated texts
     (even a very hot one) collapse before the shuffle.
     """
-    return (topic.where(F.col("value").isNotNull())
-            .groupBy("value")
-            .agg(F.min(position).alias(position),
-                 F.min_by("arrival_time", position).alias("arrival_time")))
+    aggs = [F.min(position).alias(position)]
+    if "arrival_time" in topic.columns:
+        aggs.append(F.min_by("arrival_time", position).alias("arrival_time"))
+    return topic.where(F.col("value").isNotNull()).groupBy("value").agg(*aggs)
 
 
 def parse_json_once(df: DataFrame, col: str, schema: T.StructType, name: str = "j") -> DataFrame:
@@ -61,6 +61,15 @@ def parse_json_once(df: DataFrame, col: str, schema: T.StructType, name: str = "
     return df.select("*", F.explode(F.array(j)).alias(name))
 
 
+# Just enough of an event to check the text and route it: the full images
+# are parsed only for rows that pass.
+ROUTING_SCHEMA = T.StructType([
+    T.StructField("source", T.StructType([T.StructField("table", S)])),
+    T.StructField("op", S),
+    T.StructField("_corrupt", S),
+])
+
+
 def decode_changes(topic: DataFrame, tables: Iterable[str] | None = None,
                    redeliveries: bool = False) -> DataFrame:
     """Topic rows ``(seq, arrival_time, value)`` -> typed change events.
@@ -70,17 +79,20 @@ def decode_changes(topic: DataFrame, tables: Iterable[str] | None = None,
     equal to one at a smaller ``seq`` is dropped (a hash aggregate on the
     text after the table filter, so only wanted tables are shuffled).
     ``tables`` keeps only those source tables.
+
+    Each text is first read with a narrow schema (source table and op, plus
+    the syntax check); only rows that pass are parsed in full.
     """
     t = topic.where(F.col("value").isNotNull()).select("seq", "arrival_time", "value")
-    parsed = parse_json_once(t, "value", CHANGE_SCHEMA)
-    ok = (F.col("j").isNotNull() & F.col("j._corrupt").isNull()
-          & json_object_text(F.col("value")) & F.col("j.op").isin(CHANGE_OPS))
+    routed = parse_json_once(t, "value", ROUTING_SCHEMA, "r")
+    ok = (F.col("r").isNotNull() & F.col("r._corrupt").isNull()
+          & json_object_text(F.col("value")) & F.col("r.op").isin(CHANGE_OPS))
     if tables is not None:
-        ok = ok & F.col("j.source")["table"].isin(list(tables))
-    parsed = parsed.where(ok)
+        ok = ok & F.col("r.source.table").isin(list(tables))
+    kept = routed.where(ok).select("seq", "arrival_time", "value")
     if not redeliveries:
-        kept = drop_redeliveries(parsed.select("seq", "arrival_time", "value"))
-        parsed = parse_json_once(kept, "value", CHANGE_SCHEMA)
+        kept = drop_redeliveries(kept)
+    parsed = parse_json_once(kept, "value", CHANGE_SCHEMA)
     ts = F.trim(F.col("j.ts_ms")).try_cast("bigint")
     return parsed.select(
         "seq", "arrival_time",

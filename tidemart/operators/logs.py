@@ -36,27 +36,34 @@ LOG_SCHEMA = T.StructType([
 KINDS = ("err", "start", "page", "display", "action")
 
 
-def _parsed(topic: DataFrame) -> DataFrame:
-    return parse_json_once(topic.select("log_id", "value"), "value", LOG_SCHEMA)
+# Only the syntax check: a text is a record when it is one JSON object.
+VALIDITY_SCHEMA = T.StructType([T.StructField("_corrupt", S)])
+
+
+def _checked(topic: DataFrame) -> DataFrame:
+    return parse_json_once(topic.select("log_id", "value"), "value", VALIDITY_SCHEMA, "v")
 
 
 def _good() -> Column:
-    return F.col("j").isNotNull() & F.col("j._corrupt").isNull() & json_object_text(F.col("value"))
+    return F.col("v").isNotNull() & F.col("v._corrupt").isNull() & json_object_text(F.col("value"))
 
 
 def quarantine(topic: DataFrame) -> DataFrame:
     """Lines that are not one JSON object, with their text as stored; tombstones give nothing."""
-    p = _parsed(topic.where(F.col("value").isNotNull()))
-    return p.where(~_good()).select("log_id", "value")
+    c = _checked(topic.where(F.col("value").isNotNull()))
+    return c.where(~_good()).select("log_id", "value")
 
 
 def records(topic: DataFrame) -> DataFrame:
     """Parsed records, redeliveries (identical texts) kept once at the smallest ``log_id``.
 
-    Columns: ``log_id, value, common, page, start, err, displays, actions, ts``.
+    Texts are checked with an empty schema before the shuffle and parsed in
+    full after it; a field of an unexpected type reads as null. Columns:
+    ``log_id, value, common, page, start, err, displays, actions, ts``.
     """
-    p = _parsed(drop_redeliveries(topic, "log_id"))
-    return p.where(_good()).select(
+    good = _checked(topic.where(F.col("value").isNotNull())).where(_good()).select("log_id", "value")
+    p = parse_json_once(drop_redeliveries(good, "log_id"), "value", LOG_SCHEMA)
+    return p.select(
         "log_id", "value", "j.common", "j.page", "j.start", "j.err", "j.displays", "j.actions",
         as_long(F.col("j.ts")).alias("ts"))
 
