@@ -9,14 +9,13 @@ from tidemart.functions.times import to_timestamp
 from tidemart.functions.values import as_long, md5_key, shard_of
 from tidemart.operators import cdc, dims, rules
 from tidemart.operators.facts import successful_payments
-from tidemart.sources.topics import DB_CHANGES, DIM_CHANGES, RULE_CHANGES, read_table
+from tidemart.sources.topics import DB_CHANGES, DIM_CHANGES, RULE_CHANGES, read_topic
 
 
 def changes(spark: SparkSession, root: str, topic: str = DB_CHANGES,
             tables: list[str] | None = None) -> DataFrame:
     """Decoded, deduplicated change events of one topic (optionally some tables)."""
-    t = read_table(spark, root, topic).select("seq", "arrival_time", "value")
-    return cdc.decode_changes(t, tables)
+    return cdc.decode_changes(read_topic(spark, root, topic), tables)
 
 
 def all_changes(spark: SparkSession, root: str, tables: list[str] | None = None) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.operators import logs
-from tidemart.sources.topics import APP_LOGS, read_table
+from tidemart.sources.topics import APP_LOGS, read_topic
 
 
 def app_logs(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, APP_LOGS).select("log_id", "arrival_time", "value")
+    return read_topic(spark, root, APP_LOGS)
 
 
 def log_quarantine(spark: SparkSession, root: str) -> DataFrame:

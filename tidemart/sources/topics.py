@@ -35,6 +35,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, position: str) -> DataFrame:
+    """Spread rows over the cluster when the input has fewer splits than cores.
+
+    A topic stored as a few large files (or one row group) would otherwise
+    be parsed by a few tasks. Rows are hash-partitioned on the position
+    column, which is unique, so the spread is even and deterministic. Inputs
+    with enough splits are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, position)
+
+
+def read_topic(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored topic ``(position, arrival_time, value)``, spread for parsing."""
+    position = "log_id" if name == APP_LOGS else "seq"
+    t = read_table(spark, root, name).select(position, "arrival_time", "value")
+    return spread(t, position)
+
+
 def read_topic_stream(spark: SparkSession, folder: str, schema: T.StructType,
                       files_per_batch: int = 1) -> DataFrame:
     """A topic as a stream of Parquet files landing in ``folder``, oldest first."""
