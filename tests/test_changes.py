@@ -131,3 +131,18 @@ def test_scan_dim_point_get_and_projection(spark):
     got = rules.scan_dim(dims_df, "dim_a", row_keys=["2"], columns=["x"]).collect()
     assert [(r.row_key, r.x) for r in got] == [("2", "q")]
     assert rules.scan_dim(dims_df, "dim_a").count() == 2
+
+
+def test_serving_load_replay_leaves_table_unchanged(spark):
+    rows = [("2025-03-03 00:00:00", "2025-03-03", "v1", 1), ("2025-03-04 00:00:00", "2025-03-04", "v1", 2)]
+    df = spark.createDataFrame(rows, "stt string, cur_date string, vc string, pvCt long")
+    path = scratch_path(spark, "serving")
+    sinks.write_serving(df, path, ["stt", "vc"], batch_id=1)
+    first = sorted(sinks.read_serving(spark, path).collect())
+    sinks.write_serving(df, path, ["stt", "vc"], batch_id=1)
+    assert sorted(sinks.read_serving(spark, path).collect()) == first
+    assert "pv_ct" in sinks.read_serving(spark, path).columns
+    newer = spark.createDataFrame([("2025-03-04 00:00:00", "2025-03-04", "v1", 5)], df.schema)
+    sinks.write_serving(newer, path, ["stt", "vc"], batch_id=2)
+    got = {r.stt: r.pv_ct for r in sinks.read_serving(spark, path).collect()}
+    assert got == {"2025-03-03 00:00:00": 1, "2025-03-04 00:00:00": 5}

@@ -1,6 +1,7 @@
 """Each job with reference SQL returns exactly the rows the SQL returns."""
 
 import importlib
+import os
 
 import pytest
 
@@ -18,8 +19,12 @@ def job(name):
     raise KeyError(name)
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, sf001, name):
-    df = job(name)(spark, sf001)
-    cols, n_exp, n_got, missing, extra = diff(df, sf001, ORACLE_SQL[name])
+def test_matches_reference_sql(spark, name, dataset):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], dataset)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {dataset} tables")
+    df = job(name)(spark, root)
+    cols, n_exp, n_got, missing, extra = diff(df, root, ORACLE_SQL[name])
     assert not missing and not extra, f"{name}: expected {n_exp} rows, got {n_got}\nmissing {missing}\nextra {extra}"

@@ -25,7 +25,7 @@ def summary_load_idempotent(spark: SparkSession, root: str) -> DataFrame:
     summary = traffic.traffic_channel_window(spark, root)
     sinks.write_serving(summary, path, TRAFFIC_KEYS, batch_id=0)
     sinks.write_serving(summary, path, TRAFFIC_KEYS, batch_id=0)
-    return sinks.read_serving(spark, path)
+    return sinks.read_serving(spark, path, summary.columns)
 
 
 def catalog_tables(spark: SparkSession, root: str) -> DataFrame:

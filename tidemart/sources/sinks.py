@@ -51,32 +51,45 @@ def write_day_partitioned(lines: DataFrame, path: str, value_col: str = "value",
      .partitionBy("day").text(path))
 
 
-def write_serving(df: DataFrame, path: str, keys: list[str], batch_id: int | None = None) -> None:
+def write_serving(df: DataFrame, path: str, keys: list[str], batch_id: int | None = None,
+                  partition_col: str | None = "cur_date") -> None:
     """Load summary rows into a serving table keyed by ``keys``, in snake_case, replay-safe.
 
-    Rows are upserted: the table is rewritten so that each key holds its
-    latest loaded values; loading the same batch twice changes nothing.
+    Rows are upserted: each key keeps the values of the latest loaded batch,
+    so loading the same batch twice changes nothing. The table is partitioned
+    by ``partition_col`` (the summary date) and only the partitions a batch
+    touches are read and rewritten.
     """
     spark = df.sparkSession
     new = df.toDF(*[_snake(c) for c in df.columns])
     keys = [_snake(k) for k in keys]
-    if batch_id is not None:
-        new = new.withColumn("_batch", F.lit(batch_id).cast("long"))
-    else:
-        new = new.withColumn("_batch", F.lit(0).cast("long"))
+    part = partition_col if partition_col in new.columns else None
+    new = new.withColumn("_batch", F.lit(batch_id if batch_id is not None else 0).cast("long"))
     if _exists(spark, path):
         old = spark.read.parquet(path)
-        merged = old.unionByName(new).withColumn(
-            "_rn", F.row_number().over(_latest_batch_window(keys))).where("_rn = 1").drop("_rn")
+        if part:
+            old = old.withColumn(part, F.col(part).cast("string"))
+            touched = [r[0] for r in new.select(part).distinct().collect()]
+            old = old.where(F.col(part).isin(touched))
+        merged = (old.select(*new.columns).unionByName(new)
+                  .withColumn("_rn", F.row_number().over(_latest_batch_window(keys)))
+                  .where("_rn = 1").drop("_rn"))
+        # Cut the lineage to the files about to be replaced.
         merged = merged.checkpoint()
     else:
         merged = new
-    merged.write.mode("overwrite").parquet(path)
-
-
-def read_serving(spark: SparkSession, path: str) -> DataFrame:
-    """The serving table without its helper fields."""
-    return spark.read.parquet(path).drop("_batch")
+    w = merged.write.mode("overwrite")
+    if part:
+        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(part)
+    w.parquet(path)
+
+
+def read_serving(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """The serving table without its helper fields (partition values read as text)."""
+    t = spark.read.parquet(path).drop("_batch")
+    if "cur_date" in t.columns:
+        t = t.withColumn("cur_date", F.col("cur_date").cast("string"))
+    return t.select(*columns) if columns else t
 
 
 def _latest_batch_window(keys: list[str]):
