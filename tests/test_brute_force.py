@@ -88,3 +88,62 @@ def test_daily_unique_devices_sum_to_distinct_devices(spark, sf001):
     p = traffic.pages(spark, sf001).where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
     want = {r.d: r.n for r in p.groupBy(date_text("ts").alias("d")).agg(F.count_distinct("mid").alias("n")).collect()}
     assert uv == want
+
+
+def test_audit_log_matches_plain_python(spark, sf001):
+    import json
+
+    from tidemart.plans import changes
+    events = changes.parse_change_events(spark, sf001).collect()
+    want = {}
+    for e in events:
+        img = e.before if e.op == "d" else e.after
+        if img is None or img.get("id") is None:
+            continue
+        key = f"{img['id']}_{e.ts_ms}"
+        if key not in want or e.seq > want[key][0]:
+            want[key] = (e.seq, e.op, e.table_name, e.before, e.after)
+    got = {r.id: r for r in changes.change_audit_log(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for k, (_, op, table, before, after) in want.items():
+        r = got[k]
+        assert (r.op, r.t_name) == (op, table)
+        assert (json.loads(r.log_before) if r.log_before else None) == before
+        assert (json.loads(r.log_after) if r.log_after else None) == after
+
+
+def test_keyword_windows_match_plain_python(spark, sf001):
+    from collections import Counter
+
+    from tidemart.functions.times import offset_ms
+    tokens = traffic.search_keyword_tokens(spark, sf001).collect()
+    ts = {r.log_id: r.ts for r in traffic.keyword_pages(traffic.pages(spark, sf001)).select("log_id", "ts").collect()}
+    off = offset_ms("+08:00")
+    want = Counter()
+    for r in tokens:
+        start = ts[r.log_id] - ts[r.log_id] % 5000
+        want[(dt_text(start + off), r.token)] += 1
+    got = {(r.stt, r.keyword): r.keyword_count for r in traffic.keyword_page_window(spark, sf001).collect()}
+    assert got == dict(want)
+
+
+def dt_text(local_ms: int) -> str:
+    import datetime as dt
+    return (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=local_ms)).strftime("%Y-%m-%d %H:%M:%S")
+
+
+def test_day_scan_is_the_day_of_the_lake(spark, sf001):
+    from tidemart.plans import trade
+    lake = {(r.id, r.ts_ms, r.sku_num) for r in trade.cart_lake_merge(spark, sf001).where("ds = '20250310'").collect()}
+    day = {(r.id, r.ts_ms, r.sku_num) for r in trade.cart_day_scan(spark, sf001).collect()}
+    assert day == lake and day
+
+
+def test_feed_combines_exact_and_contains(spark, sf001):
+    feed = {(r.order_id, r.ts_ms): r for r in reviews.review_blacklist_feed(spark, sf001).collect()}
+    exact = {(r.order_id, r.ts_ms): r for r in reviews.review_flag_exact(spark, sf001).collect()}
+    contains = {(r.order_id, r.ts_ms): r for r in reviews.review_flag_contains(spark, sf001).collect()}
+    assert set(feed) == set(exact)
+    for k, r in feed.items():
+        src = exact[k] if exact[k].violation_grade == "P0" else contains[k]
+        assert (r.is_violation, r.violation_grade, r.violation_msg) == (src.is_violation, src.violation_grade, src.violation_msg)
