@@ -147,3 +147,21 @@ def test_feed_combines_exact_and_contains(spark, sf001):
     for k, r in feed.items():
         src = exact[k] if exact[k].violation_grade == "P0" else contains[k]
         assert (r.is_violation, r.violation_grade, r.violation_msg) == (src.is_violation, src.violation_grade, src.violation_msg)
+
+
+def test_daily_top_keywords_match_plain_python(spark, sf001):
+    from collections import Counter, defaultdict
+
+    from tidemart.functions.times import DAY_MS, offset_ms
+    ts = {r.log_id: r.ts for r in traffic.keyword_pages(traffic.pages(spark, sf001)).select("log_id", "ts").collect()}
+    counts = defaultdict(Counter)
+    for r in traffic.search_keyword_tokens(spark, sf001).collect():
+        day = (ts[r.log_id] + offset_ms("+08:00")) // DAY_MS
+        counts[day][r.token] += 1
+    want = set()
+    for day, c in counts.items():
+        ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+        label = dt_text(day * DAY_MS)[:10]
+        want |= {(label, i + 1, kw, n) for i, (kw, n) in enumerate(ranked)}
+    got = {(r.cur_date, r.rank, r.keyword, r.keyword_count) for r in traffic.keyword_daily_top(spark, sf001).collect()}
+    assert got == want

@@ -15,8 +15,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemart.functions.times import (DAY_MS, local_date, local_day_start, window_labels,
-                                      window_start)
+from tidemart.functions.times import (DAY_MS, date_text, local_date, local_day_start,
+                                      window_labels, window_start)
 from tidemart.functions.values import is_blank
 
 TEN_SECONDS, FIVE_SECONDS, ONE_SECOND = 10_000, 5_000, 1_000
@@ -165,7 +165,6 @@ def province_orders(details: DataFrame, provinces: DataFrame, size_ms: int = ONE
 
 def payment_types_daily(payments: DataFrame) -> DataFrame:
     """Per local date and payment type: lines, distinct orders and users, paid amount."""
-    from tidemart.functions.times import date_text
     g = (payments.groupBy(date_text("ts_ms").alias("cur_date"), "payment_type_code")
          .agg(F.max("payment_type_name").alias("payment_type_name"),
               F.count(F.lit(1)).alias("line_count"),
@@ -188,3 +187,18 @@ def keyword_counts(tokens: DataFrame, size_ms: int = FIVE_SECONDS) -> DataFrame:
     g = (tokens.where(F.col("ts").isNotNull()).groupBy(window_key("ts", size_ms), F.col("token").alias("keyword"))
          .agg(F.count(F.lit(1)).alias("keyword_count")))
     return labelled(g, size_ms, ["keyword", "keyword_count"], date_fmt="yyyyMMdd")
+
+
+def top_keywords(tokens: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most searched keywords per local day (a top-k report; ties by keyword).
+
+    Counts are aggregated per day and keyword first; the rank filter then
+    lets Spark keep only each partition's leading rows before the final sort
+    (window group limit), so a day's full keyword list is never shuffled.
+    """
+    g = (tokens.where(F.col("ts").isNotNull())
+         .groupBy(date_text("ts").alias("cur_date"), F.col("token").alias("keyword"))
+         .agg(F.count(F.lit(1)).alias("keyword_count")))
+    w = Window.partitionBy("cur_date").orderBy(F.col("keyword_count").desc(), F.col("keyword"))
+    ranked = g.withColumn("rank", F.row_number().over(w))
+    return ranked.where(F.col("rank") <= k).select("cur_date", "rank", "keyword", "keyword_count")

@@ -55,3 +55,8 @@ def search_keyword_tokens(spark: SparkSession, root: str) -> DataFrame:
 def keyword_page_window(spark: SparkSession, root: str) -> DataFrame:
     """Keyword counts per 5 s window."""
     return summaries.keyword_counts(_tokens(spark, root))
+
+
+def keyword_daily_top(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ten most searched keywords per local day."""
+    return summaries.top_keywords(_tokens(spark, root), k)
