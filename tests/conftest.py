@@ -13,7 +13,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", app_name="tidemart-tests", shuffle_partitions=4,
-                      extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="tidemart-test-")})
+                      extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="tidemart-test-"),
+                             "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tidemart-warehouse-")})
     yield s
     s.stop()
 

@@ -127,3 +127,10 @@ def publish_fact_topics(spark: SparkSession, root: str, out: str) -> None:
     """Write each routed change to the topic named by its sink table."""
     from tidemart.sources.sinks import write_routed
     write_routed(fact_routing(spark, root), out)
+
+
+def publish_change_audit(spark: SparkSession, root: str, store: str) -> None:
+    """Upsert the audit rows into the audit store by id (the latest change per id wins)."""
+    from tidemart.sources.sinks import upsert_store
+    audit = change_audit_log(spark, root)
+    upsert_store(audit, store, "id", "ts")

@@ -7,8 +7,6 @@ a replayed micro-batch leaves the target as one clean run would.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,10 +166,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
-
-
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
                mode: str = "append") -> None:
     """Write summary rows to a SQL serving store, snake_case names."""
