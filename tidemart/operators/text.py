@@ -1,6 +1,6 @@
 """Text jobs: word lists, search-phrase tokens and review screening.
 
-Word lists and the segmentation dictionary are reference data (a handful of
+Word lists and the segmentation dictionary are master data (a handful of
 files that do not grow with traffic); they are the only things collected to
 the driver, and travel to executors as broadcast variables.
 """

@@ -1 +1 @@
-"""Readers of the message topics and reference tables, and the writers of outputs."""
+"""Readers of the message topics and base tables, and the writers of outputs."""
