@@ -40,3 +40,14 @@ def test_trade_topics_and_feed_written(spark, sf0001):
     feed = scratch_path(spark, "feed")
     reviews.publish_blacklist_feed(spark, sf0001, feed)
     assert spark.read.json(f"{feed}/blacklist_feed").count() == reviews.review_blacklist_feed(spark, sf0001).count()
+
+
+def test_staged_changes_read_back_as_decoded(spark, sf0001):
+    out = scratch_path(spark, "ods")
+    changes.stage_changes(spark, sf0001, out)
+    staged = changes.read_staged(spark, out, tables=["order_info"])
+    direct = changes.changes(spark, sf0001, tables=["order_info"])
+    key = ["seq", "op", "ts_ms"]
+    assert sorted(staged.select(*key).collect()) == sorted(direct.select(*key).collect())
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "order_info" in plan

@@ -134,3 +134,27 @@ def publish_change_audit(spark: SparkSession, root: str, store: str) -> None:
     from tidemart.sources.sinks import upsert_store
     audit = change_audit_log(spark, root)
     upsert_store(audit, store, "id", "ts")
+
+
+def stage_changes(spark: SparkSession, root: str, out: str, topic: str = DB_CHANGES) -> None:
+    """Write the decoded, deduplicated change events once, partitioned by table and day.
+
+    Later jobs can read only the tables and days they need (partition
+    pruning) instead of scanning and parsing the whole topic each time.
+    """
+    from tidemart.functions.times import date_text
+    ev = changes(spark, root, topic).withColumn("ds", date_text("ts_ms", "yyyyMMdd"))
+    (ev.repartition("table_name", "ds").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("table_name", "ds").parquet(out))
+
+
+def read_staged(spark: SparkSession, path: str, tables: list[str] | None = None,
+                days: list[str] | None = None) -> DataFrame:
+    """Staged change events, pruned to some tables and days at the scan."""
+    t = (spark.read.parquet(path).withColumn("ds", F.col("ds").cast("string"))
+         .withColumn("table_name", F.col("table_name").cast("string")))
+    if tables is not None:
+        t = t.where(F.col("table_name").isin(tables))
+    if days is not None:
+        t = t.where(F.col("ds").isin(days))
+    return t.select(*cdc.CHANGE_COLUMNS)
