@@ -73,7 +73,7 @@ def near_duplicate_vectors(df: DataFrame, id_column: str = "vec_id", vector: str
         cells = max(1, min(MOST_CELLS, count // CELL_ROWS, len(sample)))
         centres = centroids(_unit(sample["vector"]), cells) if len(sample) else np.ones((1, width))
 
-        def visit(columns: Iterator[pd.Series], centres: np.ndarray = centres) -> Iterator[pd.Series]:
+        def visit(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for column in columns:
                 near = _unit(column) @ centres.T
                 home = near.argmax(axis=1)

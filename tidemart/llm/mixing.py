@@ -54,13 +54,15 @@ def targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float
 
 def mix_sources(df: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES, id_column: str = "doc_id",
                 text: str = "text", source: str = "source", odds_weight: Column | None = None) -> DataFrame:
-    """How much of each document the mix takes: (``id_column``, size, source_size, target, copies, taken).
+    """How much of each document the mix takes: (``id_column``, row_hash, size, source_size,
+    target, copies, taken).
 
     Sources follow each other by name, null last. ``copies`` is a whole number
     from 0 to ``most``, and ``taken`` is ``copies * size``. Documents of one
     source are equally likely unless ``odds_weight``, a positive column, makes
     the inclusion odds unequal. The random numbers depend on id and text alone,
-    so reruns agree. Rows with equal ids are documents of their own; a document
+    so reruns agree; ``row_hash`` is the hash of both that tells
+    rows apart. Rows with equal ids are documents of their own; a document
     without words is never taken.
     """
     odds = F.lit(1.0) if odds_weight is None else F.greatest(odds_weight.cast("double"), F.lit(1e-9))
@@ -96,7 +98,7 @@ def mix_sources(df: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int =
     extra = F.when(F.col("bucket") == F.col("edge"), F.col("chosen_hash").isNotNull()).otherwise(
         F.when(F.col("edge").isNull(), F.col("rest") >= F.col("source_size")).otherwise(F.col("bucket") < F.col("edge")))
     copies = F.when(F.col("size") > 0, F.least(F.col("whole") + extra.cast("int"), F.lit(most))).otherwise(0).cast("int")
-    return marked.select(F.col("id").alias(id_column), "size", "source_size", "target", copies.alias("copies")).withColumn(
+    return marked.select(F.col("id").alias(id_column), F.col("hash").alias("row_hash"), "size", "source_size", "target", copies.alias("copies")).withColumn(
         "taken", F.col("copies") * F.col("size"))
 
 
