@@ -22,7 +22,7 @@ from tidemart.llm.common import mix, slices, words_of
 
 SIMILARITY = 0.8
 LEAST_WORDS = 5
-WALKS = 3
+WALKS = 6
 SAMPLES = 5
 PLACES = 3
 # Items searched for in one pass over the documents; more items take more passes.
