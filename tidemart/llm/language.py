@@ -56,6 +56,20 @@ class Model:
     children: np.ndarray
     probabilities: np.ndarray
 
+    def __getstate__(self) -> dict:
+        """The filled cells alone: tasks get a model of under a megabyte."""
+        node, letter = np.nonzero(self.children)
+        known = np.flatnonzero(self.codes != 1)
+        return {"languages": self.languages, "known": known, "code": self.codes[known], "shape": self.children.shape, "node": node.astype(np.int32),
+                "letter": letter.astype(np.int16), "to": self.children[node, letter], "probabilities": self.probabilities}
+
+    def __setstate__(self, state: dict) -> None:
+        self.languages, self.probabilities = state["languages"], state["probabilities"]
+        self.codes = np.ones(0x110000, np.int32)
+        self.codes[state["known"]] = state["code"]
+        self.children = np.zeros(state["shape"], np.int32)
+        self.children[state["node"], state["letter"]] = state["to"]
+
     @classmethod
     def uniform(cls, languages: list[str], pieces: list[str]) -> Model:
         letters = sorted({c for p in pieces for c in p})
