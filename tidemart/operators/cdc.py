@@ -31,9 +31,14 @@ CHANGE_COLUMNS = ["seq", "arrival_time", "db", "table_name", "op", "ts_ms",
 
 
 def json_object_text(value: Column) -> Column:
-    """True when the text looks like one JSON object (braces at both ends)."""
-    t = F.trim(value)
-    return t.startswith("{") & t.endswith("}")
+    """True when the whole text is one JSON object, white space around it aside.
+
+    Read as the only element of an array, strictly: single quotes, ``NaN``,
+    trailing text and several objects in a line all fail.
+    """
+    one = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    return F.coalesce(value.rlike(r"^\s*\{") & one.isNotNull()
+                      & F.try_variant_get(one, "$[1]", "variant").isNull(), F.lit(False))
 
 
 def drop_redeliveries(topic: DataFrame, position: str = "seq") -> DataFrame:
@@ -71,11 +76,11 @@ ROUTING_SCHEMA = T.StructType([
 
 
 def decode_changes(topic: DataFrame, tables: Iterable[str] | None = None,
-                   redeliveries: bool = False) -> DataFrame:
+                   redeliveries: bool = False, ops: Iterable[str] = CHANGE_OPS) -> DataFrame:
     """Topic rows ``(seq, arrival_time, value)`` -> typed change events.
 
     Tombstones (null values), unparsable texts and events whose ``op`` is not
-    one of ``r, c, u, d`` give no row. Unless ``redeliveries`` is set, a text
+    one of ``ops`` give no row. Unless ``redeliveries`` is set, a text
     equal to one at a smaller ``seq`` is dropped (a hash aggregate on the
     text after the table filter, so only wanted tables are shuffled).
     ``tables`` keeps only those source tables.
@@ -86,7 +91,7 @@ def decode_changes(topic: DataFrame, tables: Iterable[str] | None = None,
     t = topic.where(F.col("value").isNotNull()).select("seq", "arrival_time", "value")
     routed = parse_json_once(t, "value", ROUTING_SCHEMA, "r")
     ok = (F.col("r").isNotNull() & F.col("r._corrupt").isNull()
-          & json_object_text(F.col("value")) & F.col("r.op").isin(CHANGE_OPS))
+          & json_object_text(F.col("value")) & F.col("r.op").isin(list(ops)))
     if tables is not None:
         ok = ok & F.col("r.source.table").isin(list(tables))
     kept = routed.where(ok).select("seq", "arrival_time", "value")

@@ -67,15 +67,19 @@ def _bloom_partition(keys: list[str], capacity: int, fp_rate: float):
             # A key repeated inside the batch is a repeat as well.
             seen |= kdf.duplicated(keep="first").to_numpy()
             new = ~seen
-            st = stages[-1]
-            if st[4] + int(new.sum()) > st[3]:
-                add_stage()
-                st = stages[-1]
-            bits, m, k = st[0], st[1], st[2]
-            for i in range(k):
-                pos = ((h1[new] + np.uint64(i) * h2[new]) % np.uint64(m)).astype(np.int64)
-                bits[pos] = True
-            st[4] += int(new.sum())
+            fresh1, fresh2, start = h1[new], h2[new], 0
+            while start < len(fresh1):
+                bits, m, k, cap, used = stages[-1]
+                if used >= cap:
+                    add_stage()
+                    continue
+                # No stage takes more keys than it was sized for, however large the batch.
+                part = slice(start, start + cap - used)
+                for i in range(k):
+                    pos = ((fresh1[part] + np.uint64(i) * fresh2[part]) % np.uint64(m)).astype(np.int64)
+                    bits[pos] = True
+                stages[-1][4] += len(fresh1[part])
+                start += cap - used
             yield pdf[new]
 
     return run

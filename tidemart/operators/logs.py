@@ -172,9 +172,9 @@ SPLIT_COLUMNS = ["kind", "log_id", "idx", "mid", "uid", "is_new", "page_id", "la
                  "item", "item_type", "ts"]
 
 
-def page_rows(topic: DataFrame) -> DataFrame:
-    """The page output of the cleaned log (repaired ``is_new``)."""
-    return split_log(cleaned(topic), ["page"])
+def page_rows(topic: DataFrame, repair: bool = True) -> DataFrame:
+    """The page output of the log; ``is_new`` is repaired unless ``repair`` is off."""
+    return split_log(cleaned(topic) if repair else records(topic), ["page"])
 
 
 DAY_SCHEMA = T.StructType([T.StructField("ts", T.DoubleType()), T.StructField("_corrupt", S)])

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.operators import dims, facts, summaries
+from tidemart.operators.cdc import CHANGE_OPS, decode_changes
 from tidemart.plans.changes import changes
 from tidemart.session import scratch_path
 from tidemart.sources import sinks
-from tidemart.sources.topics import DB_CHANGES, DIM_CHANGES
+from tidemart.sources.topics import DB_CHANGES, DIM_CHANGES, read_topic
 
 DETAIL_TABLES = ["order_detail", "order_info", "order_detail_activity", "order_detail_coupon"]
 
@@ -23,7 +24,9 @@ def _dictionary(spark: SparkSession, root: str) -> DataFrame:
 
 def cart_add_facts(spark: SparkSession, root: str) -> DataFrame:
     """Cart additions."""
-    return facts.cart_adds(changes(spark, root, DB_CHANGES, ["cart_info"]))
+    # Some capture tools write inserts as "i".
+    topic = read_topic(spark, root, DB_CHANGES)
+    return facts.cart_adds(decode_changes(topic, ["cart_info"], ops=[*CHANGE_OPS, "i"]))
 
 
 def _cart_lake(spark: SparkSession, root: str) -> str:

@@ -11,19 +11,19 @@ from tidemart.plans.traffic_logs import app_logs
 from tidemart.sources.topics import LEXICON_FILES, read_table
 
 
-def pages(spark: SparkSession, root: str) -> DataFrame:
-    """Page rows of the cleaned log (repaired ``is_new``)."""
-    return logs.page_rows(app_logs(spark, root))
+def pages(spark: SparkSession, root: str, repair: bool = False) -> DataFrame:
+    """Page rows of the log; only summaries by ``is_new`` pay for its repair."""
+    return logs.page_rows(app_logs(spark, root), repair)
 
 
 def traffic_channel_window(spark: SparkSession, root: str) -> DataFrame:
     """Views, sessions, new daily devices and dwell time per 10 s and channel."""
-    return summaries.traffic_by_channel(pages(spark, root), summaries.TEN_SECONDS)
+    return summaries.traffic_by_channel(pages(spark, root, repair=True), summaries.TEN_SECONDS)
 
 
 def traffic_channel_daily(spark: SparkSession, root: str) -> DataFrame:
     """The same per local day."""
-    return summaries.traffic_by_channel(pages(spark, root), DAY_MS, daily=True)
+    return summaries.traffic_by_channel(pages(spark, root, repair=True), DAY_MS, daily=True)
 
 
 def home_detail_uv_window(spark: SparkSession, root: str) -> DataFrame:

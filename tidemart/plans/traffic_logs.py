@@ -30,13 +30,15 @@ def log_cleaning_split(spark: SparkSession, root: str) -> DataFrame:
     return logs.split_log(logs.cleaned(app_logs(spark, root))).select(*logs.SPLIT_COLUMNS)
 
 
-def _kind(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    return logs.split_log(logs.cleaned(app_logs(spark, root)), [kind])
+def _kind(spark: SparkSession, root: str, kind: str, repair: bool = False) -> DataFrame:
+    """Rows of one kind; only outputs that return ``is_new`` pay for its repair."""
+    read = logs.cleaned if repair else logs.records
+    return logs.split_log(read(app_logs(spark, root)), [kind])
 
 
 def page_log_facts(spark: SparkSession, root: str) -> DataFrame:
     """Page views: one row per record that is neither a start record nor dirty."""
-    return _kind(spark, root, "page").select(
+    return _kind(spark, root, "page", repair=True).select(
         "log_id", "mid", "uid", "is_new", "vc", "ch", "ar", "page_id", "last_page_id", "item",
         "item_type", "during_time", "ts")
 
@@ -55,7 +57,7 @@ def action_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def start_log_facts(spark: SparkSession, root: str) -> DataFrame:
     """App starts."""
-    return _kind(spark, root, "start").select(
+    return _kind(spark, root, "start", repair=True).select(
         "log_id", "mid", "uid", "is_new", "entry", "loading_time", "ts")
 
 

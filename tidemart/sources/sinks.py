@@ -39,14 +39,20 @@ def write_routed(df: DataFrame, path: str, topic_col: str = "sink_table") -> Non
     rows.write.mode("append").partitionBy(topic_col).format("json").save(path)
 
 
-def write_day_partitioned(lines: DataFrame, path: str, value_col: str = "value",
+def write_day_partitioned(lines: DataFrame, path: str, load: str, value_col: str = "value",
                           max_records_per_file: int = 1_000_000) -> None:
-    """Write raw lines under ``day=yyyyMMdd`` folders; unreadable ones under ``day=error_bucket``."""
+    """Write raw lines under ``day=yyyyMMdd/load=<load>`` folders; unreadable ones under ``day=error_bucket``.
+
+    Each load adds to the days it holds lines of; writing the same ``load``
+    again replaces only what that load wrote. A day of any size is spread over
+    several tasks.
+    """
     out = lines.where(F.col(value_col).isNotNull()).select(
-        day_bucket(F.col(value_col)).alias("day"), F.col(value_col).alias("value"))
-    (out.repartition("day").write.mode("overwrite")
+        day_bucket(F.col(value_col)).alias("day"), F.lit(load).alias("load"), F.col(value_col).alias("value"))
+    (out.hint("rebalance", "day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)
-     .partitionBy("day").text(path))
+     .partitionBy("day", "load").text(path))
 
 
 def write_serving(df: DataFrame, path: str, keys: list[str], batch_id: int | None = None,
