@@ -83,7 +83,8 @@ def decode_changes(topic: DataFrame, tables: Iterable[str] | None = None,
     one of ``ops`` give no row. Unless ``redeliveries`` is set, a text
     equal to one at a smaller ``seq`` is dropped (a hash aggregate on the
     text after the table filter, so only wanted tables are shuffled).
-    ``tables`` keeps only those source tables.
+    ``tables`` keeps only those source tables. With ``redeliveries`` each
+    event has the SHA-256 ``digest`` of its text, to tell them by later.
 
     Each text is first read with a narrow schema (source table and op, plus
     the syntax check); only rows that pass are parsed in full.
@@ -109,6 +110,7 @@ def decode_changes(topic: DataFrame, tables: Iterable[str] | None = None,
         F.timestamp_millis(ts).alias("event_time"),
         F.col("j.before").alias("before"),
         F.col("j.after").alias("after"),
+        *([F.sha2("value", 256).alias("digest")] if redeliveries else []),
     )
 
 
@@ -209,7 +211,8 @@ def final_table(changes: DataFrame, table: str, key_field: str = "id") -> DataFr
 
 
 def change_audit(changes: DataFrame) -> DataFrame:
-    """One audit row per ``<row id>_<ts_ms>``; several events with one id: latest ``seq`` wins."""
+    """One audit row per ``<row id>_<ts_ms>``, with the ``seq`` of its event; of several events
+    with one id the latest ``seq`` wins."""
     rid = F.concat(row_image()["id"], F.lit("_"), F.col("ts_ms").cast("string"))
     rows = changes.select(
         rid.alias("id"), "seq", "op", F.col("db").alias("db_name"),
@@ -218,7 +221,7 @@ def change_audit(changes: DataFrame) -> DataFrame:
         F.when(F.col("after").isNotNull(), F.to_json("after")).alias("log_after"),
         F.col("ts_ms").alias("ts"),
     ).where(F.col("id").isNotNull())
-    latest = F.max_by(F.struct("op", "db_name", "t_name", "log_before", "log_after", "ts"), "seq")
+    latest = F.max_by(F.struct("op", "db_name", "t_name", "log_before", "log_after", "ts", "seq"), "seq")
     return rows.groupBy("id").agg(latest.alias("_l")).select("id", "_l.*")
 
 

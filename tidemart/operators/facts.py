@@ -136,12 +136,15 @@ def order_cancellations(changes: DataFrame, details: DataFrame) -> DataFrame:
                     "cancel_time")
 
 
-def successful_payments(changes: DataFrame) -> DataFrame:
-    """Payment updates to ``1602`` whose old status is present (unchanged-status updates count)."""
+def successful_payments(changes: DataFrame, *carry: str) -> DataFrame:
+    """Payment updates to ``1602`` whose old status is present (unchanged-status updates count).
+
+    Columns of the change named in ``carry`` are kept as well.
+    """
     p = status_transition(changes, "payment_info", "payment_status", PAYMENT_SUCCEEDED)
     return p.select("seq", as_long(A["order_id"]).alias("order_id"), "ts_ms",
                     A["payment_type"].alias("payment_type_code"),
-                    to_timestamp(A["callback_time"]).alias("callback_time"))
+                    to_timestamp(A["callback_time"]).alias("callback_time"), *carry)
 
 
 def payment_lines(changes: DataFrame, details: DataFrame, dic: DataFrame) -> DataFrame:

@@ -81,7 +81,8 @@ def apply_dimension_changes(routed: DataFrame) -> DataFrame:
 
     Puts set their non-null cells and leave other cells alone; a delete
     removes the row with all its cells. Per row key, only puts after the
-    last delete count, and each cell takes its latest put value. Aggregates
+    last delete count, and each cell takes its latest put value; a live row
+    none of whose cells was ever set has an empty map. Aggregates
     throughout, so a hot row key is combined map-side.
     """
     order = F.struct("ts_ms", "seq")
@@ -90,13 +91,13 @@ def apply_dimension_changes(routed: DataFrame) -> DataFrame:
                  F.max_by("op", order).alias("last_op")))
     alive = last.where(F.col("last_op") != "d")
     cells = (routed.where(F.col("op") != "d")
-             .select("sink_table", "row_key", "ts_ms", "seq", F.explode("cells").alias("col", "val")))
+             .select("sink_table", "row_key", "ts_ms", "seq", F.explode_outer("cells").alias("col", "val")))
     cells = cells.join(alive, ["sink_table", "row_key"])
     cells = cells.where(F.col("last_delete").isNull() | (order > F.col("last_delete")))
     per_cell = (cells.groupBy("sink_table", "row_key", "col")
                 .agg(F.max_by("val", order).alias("val")))
     return (per_cell.groupBy("sink_table", "row_key")
-            .agg(F.map_from_entries(F.collect_list(F.struct("col", "val"))).alias("cells")))
+            .agg(F.map_from_entries(F.collect_list(F.when(F.col("col").isNotNull(), F.struct("col", "val")))).alias("cells")))
 
 
 def dimension_sync(rule_changes: DataFrame, changes: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def user_register_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def change_audit_log(spark: SparkSession, root: str) -> DataFrame:
     """One audit row per primary key and change time."""
-    return cdc.change_audit(changes(spark, root))
+    return cdc.change_audit(changes(spark, root)).drop("seq")
 
 
 def dim_sku_flat(spark: SparkSession, root: str) -> DataFrame:
@@ -132,8 +132,7 @@ def publish_fact_topics(spark: SparkSession, root: str, out: str) -> None:
 def publish_change_audit(spark: SparkSession, root: str, store: str) -> None:
     """Upsert the audit rows into the audit store by id (the latest change per id wins)."""
     from tidemart.sources.sinks import upsert_store
-    audit = change_audit_log(spark, root)
-    upsert_store(audit, store, "id", "ts")
+    upsert_store(cdc.change_audit(changes(spark, root)), store, "id", "seq")
 
 
 def stage_changes(spark: SparkSession, root: str, out: str, topic: str = DB_CHANGES) -> None:
@@ -144,7 +143,7 @@ def stage_changes(spark: SparkSession, root: str, out: str, topic: str = DB_CHAN
     """
     from tidemart.functions.times import date_text
     ev = changes(spark, root, topic).withColumn("ds", date_text("ts_ms", "yyyyMMdd"))
-    (ev.repartition("table_name", "ds").write.mode("overwrite")
+    (ev.hint("rebalance", "table_name", "ds").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("table_name", "ds").parquet(out))
 
 

@@ -29,7 +29,7 @@ def summary_load_idempotent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Create a database with lake, dimension and summary tables, list them, drop one.
+    """Create a database with lake, dimension and summary tables, list them, drop one, then the database.
 
     Tables are external (their files sit in the shared folder). Returns the
     listing after the drop, with each table's kind and location.
@@ -51,6 +51,7 @@ def catalog_tables(spark: SparkSession, root: str) -> DataFrame:
     spark.sql(f"CREATE TABLE {db}.scratch_drop_me (id BIGINT) USING parquet LOCATION '{base}/scratch_drop_me'")
     spark.sql(f"DROP TABLE {db}.scratch_drop_me")
     listed = [(t.name, t.tableType, spark.table(f"{db}.{t.name}").count()) for t in spark.catalog.listTables(db)]
+    spark.sql(f"DROP DATABASE {db} CASCADE")
     return spark.createDataFrame(listed, "table_name string, table_type string, row_count bigint").withColumn(
         "database", F.lit(db))
 

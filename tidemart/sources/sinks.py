@@ -142,7 +142,7 @@ def merge_partial_update(spark: SparkSession, updates: DataFrame, path: str, key
     if _exists(spark, path):
         # Cut the lineage to the files about to be replaced.
         merged = merged.checkpoint()
-    (merged.repartition(partition_col).write.mode("overwrite")
+    (merged.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
@@ -182,6 +182,9 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = No
 
 
 def write_dimension_tables(dims: DataFrame, path: str) -> None:
-    """Write each dimension table keyed by row key: one folder per sink table, rows sorted by key."""
-    (dims.repartition("sink_table").sortWithinPartitions("sink_table", "row_key")
+    """Write each dimension table keyed by row key: one folder per sink table, rows sorted by key.
+
+    A table of any size is spread over several tasks.
+    """
+    (dims.hint("rebalance", "sink_table").sortWithinPartitions("sink_table", "row_key")
      .write.mode("overwrite").partitionBy("sink_table").parquet(path))
