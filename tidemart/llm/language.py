@@ -47,58 +47,52 @@ class Model:
     """A trie over the pieces and, per trie node and language, the piece's probability.
 
     Node 0 is a dead end and node 1 the root; nodes that end no piece have
-    probability 0. ``codes`` maps a code point to its column in ``children``:
-    0 is padding, 1 stands for all letters outside the vocabulary.
+    probability 0. ``codes`` maps a code point to a letter's number: 0 is
+    padding, 1 stands for all letters outside the vocabulary, as does the last
+    entry for code points beyond it. The trie's branches are sorted ``keys``,
+    node * number of letters + letter, and the nodes they lead ``to``: a
+    fraction of a megabyte, where a table of nodes by letters takes hundreds.
     """
 
     languages: list[str]
     codes: np.ndarray
-    children: np.ndarray
+    letters: int
+    keys: np.ndarray
+    to: np.ndarray
     probabilities: np.ndarray
 
-    def __getstate__(self) -> dict:
-        """The filled cells alone: tasks get a model of under a megabyte."""
-        node, letter = np.nonzero(self.children)
-        known = np.flatnonzero(self.codes != 1)
-        return {"languages": self.languages, "known": known, "code": self.codes[known], "shape": self.children.shape, "node": node.astype(np.int32),
-                "letter": letter.astype(np.int16), "to": self.children[node, letter], "probabilities": self.probabilities}
-
-    def __setstate__(self, state: dict) -> None:
-        self.languages, self.probabilities = state["languages"], state["probabilities"]
-        self.codes = np.ones(0x110000, np.int32)
-        self.codes[state["known"]] = state["code"]
-        self.children = np.zeros(state["shape"], np.int32)
-        self.children[state["node"], state["letter"]] = state["to"]
-
     @classmethod
     def uniform(cls, languages: list[str], pieces: list[str]) -> Model:
         letters = sorted({c for p in pieces for c in p})
-        codes = np.ones(0x110000, np.int32)
+        codes = np.ones(ord(letters[-1]) + 2, np.int32)
         codes[0] = 0
         codes[[ord(c) for c in letters]] = np.arange(2, len(letters) + 2)
-        nodes: list[dict[int, int]] = [{}, {}]
+        branches: dict[tuple[int, int], int] = {}
         final = set()
-        for piece in [(1,), *((c,) for c in range(2, len(letters) + 2)), *(tuple(codes[[ord(c) for c in p]]) for p in pieces)]:
+        for piece in [(1,), *((c,) for c in range(2, len(letters) + 2)), *(codes[[ord(c) for c in p]].tolist() for p in pieces)]:
             node = 1
             for c in piece:
-                if c not in nodes[node]:
-                    nodes[node][c] = len(nodes)
-                    nodes.append({})
-                node = nodes[node][c]
+                node = branches.setdefault((node, c), len(branches) + 2)
             final.add(node)
-        children = np.zeros((len(nodes), len(letters) + 2), np.int32)
-        for node, to in enumerate(nodes):
-            children[node, list(to)] = list(to.values())
-        start = np.zeros((len(nodes), len(languages)))
+        ordered = sorted(branches)
+        width = len(letters) + 2
+        start = np.zeros((len(branches) + 2, len(languages)))
         start[sorted(final)] = 1 / len(final)
-        return cls(languages, codes, children, start)
+        return cls(languages, codes, width, np.array([node * width + c for node, c in ordered]),
+                   np.array([branches[b] for b in ordered], np.int32), start)
+
+    def step(self, node: np.ndarray, letter: np.ndarray) -> np.ndarray:
+        """The nodes that ``letter`` leads to from ``node``, 0 where it leads nowhere."""
+        key = node.astype(np.int64) * self.letters + letter
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[at] == key, self.to[at], 0)
 
     def forward(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, list]:
         """Sums over all segmentations of every prefix, rescaled per character to
         stay in range; the words' lengths; and the pieces met: (start, end, words, nodes)."""
         width = max(map(len, words))
         points = np.array(words, dtype=f"<U{width}").view(np.uint32).reshape(len(words), width)
-        letters = np.ascontiguousarray(self.codes[points].T)
+        letters = np.ascontiguousarray(self.codes[np.minimum(points, len(self.codes) - 1)].T)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         alpha = np.zeros((width + 1, len(words), self.probabilities.shape[1]))
         alpha[0] = 1
@@ -107,7 +101,7 @@ class Model:
             at = np.flatnonzero(letters[start])
             node = np.ones(len(at), np.int32)
             for end in range(start + 1, min(start + PIECE_CHARS, width) + 1):
-                node = self.children[node, letters[end - 1, at]]
+                node = self.step(node, letters[end - 1, at])
                 alive = np.flatnonzero(node)
                 if not len(alive):
                     break
