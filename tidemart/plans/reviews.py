@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemart.operators import dedup, dims, facts, text
 from tidemart.plans.changes import changes
+from tidemart.sources import sinks
 from tidemart.sources.topics import DB_CHANGES, DIM_CHANGES, LEXICON_FILES, read_table
 
 GRADED_COLUMNS = ["user_id", "order_id", "consignee", "ts_ms", "ds", "msg", "is_violation",
@@ -71,14 +72,18 @@ def review_blacklist_feed(spark: SparkSession, root: str) -> DataFrame:
     return text.flag_contains(g, lex).select(*GRADED_COLUMNS)
 
 
-def publish_blacklist_feed(spark: SparkSession, root: str, out: str) -> None:
-    """Build the lexicon first, then grade and publish the feed to its topic and the serving store."""
-    from tidemart.session import scratch_path
-    from tidemart.sources import sinks
+def publish_wide_reviews(spark: SparkSession, root: str, out: str) -> None:
+    """Append the wide reviews to their topic."""
+    sinks.write_topic(comment_order_wide(spark, root), f"{out}/dwd_comment_order_wide")
+
+
+def publish_blacklist_feed(spark: SparkSession, root: str, out: str, store: str) -> None:
+    """Build the lexicon first, then grade and publish the feed to its topic below
+    ``out`` and upsert it into the serving table at ``store``."""
     lexicon_path = f"{out}/lexicon"
     lexicon_build(spark, root).write.mode("overwrite").parquet(lexicon_path)
     lex = spark.read.parquet(lexicon_path)
     g = text.flag_contains(text.flag_exact(_graded_input(spark, root), lex), lex).select(*GRADED_COLUMNS)
     g = g.checkpoint()
     sinks.write_topic(g, f"{out}/blacklist_feed")
-    sinks.write_serving(g, scratch_path(spark, "blacklist_serving"), ["order_id", "ts_ms"])
+    sinks.write_serving(g, store, ["order_id", "ts_ms"], partition_col="ds")

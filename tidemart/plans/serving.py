@@ -6,12 +6,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tidemart.operators import rules
 from tidemart.plans import trade, traffic
 from tidemart.plans.changes import dimension_sync
 from tidemart.session import scratch_path
 from tidemart.sources import sinks
 
+DIMENSION_SCHEMA = T.StructType([T.StructField("row_key", T.StringType()),
+                                 T.StructField("cells", T.MapType(T.StringType(), T.StringType()))])
 TRAFFIC_KEYS = ["stt", "vc", "ch", "ar", "is_new"]
 
 
@@ -56,24 +60,41 @@ def catalog_tables(spark: SparkSession, root: str) -> DataFrame:
         "database", F.lit(db))
 
 
-def apply_dimension_catalog(spark: SparkSession, rule_changes: DataFrame, database: str, base: str) -> DataFrame:
-    """Create, drop and recreate dimension tables in a catalog as dimension rules change.
+def load_keywords(spark: SparkSession, root: str, store: str, batch_id: int = 0) -> None:
+    """Upsert the keyword counts into the serving table at ``store``; read it with ``sinks.read_serving``."""
+    sinks.write_serving(traffic.keyword_page_window(spark, root), store, ["stt", "keyword"], batch_id)
 
-    ``r``/``c`` create a sink table, ``d`` drops it, ``u`` drops and recreates
-    it (its rows are then rebuilt from the change log by the dimension sync).
-    Rule changes are few, so they are applied from the driver in order.
+
+def sync_dimension_catalog(rule_changes: DataFrame, changes: DataFrame, database: str, base: str) -> DataFrame:
+    """Make the dimension tables of a catalog database follow their rules; returns (table_name, row_count).
+
+    Tables that some rule once named and none names now are dropped. Those of
+    the rules in force are rebuilt from the change log, so an edited rule also
+    changes the rows from before the edit. Every run writes a new folder below
+    ``base`` and points the tables there: readers never meet a half-written
+    table, and a recreated one never shows old rows. Older folders are left to
+    the store's retention. There are few rules, so the driver walks through them.
     """
-    from tidemart.operators.rules import sync_actions
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{base}'")
-    actions = sync_actions(rule_changes).orderBy("ts_ms", "seq").collect()
-    for a in actions:
-        if a.sink_table is None:
-            continue
-        name = f"{database}.{a.sink_table}"
-        if a.action in ("drop", "recreate"):
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-        if a.action in ("create", "recreate"):
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (row_key STRING, cells MAP<STRING, STRING>) "
-                      f"USING parquet LOCATION '{base}/{a.sink_table}'")
-    listed = [(t.name,) for t in spark.catalog.listTables(database)]
-    return spark.createDataFrame(listed, "table_name string")
+    spark = rule_changes.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    named = {r.sink_table for r in rules.sync_actions(rule_changes).select("sink_table").distinct().collect()}
+    live = {r.sink_table for r in rules.current_rules(rule_changes).where("kind = 'dim'").select("sink_table").distinct().collect()}
+    version = f"{base}/{uuid.uuid4().hex[:12]}"
+    sinks.write_dimension_tables(rules.dimension_sync(rule_changes, changes), version)
+    counts = {r.sink_table: r["count"] for r in spark.read.schema(T.StructType([*DIMENSION_SCHEMA, T.StructField("sink_table", T.StringType())]))
+              .parquet(version).groupBy("sink_table").count().collect()}
+    for name in sorted(named - {None}):
+        table = f"{_quoted(database)}.{_quoted(name)}"
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        if name in live:
+            # A table without rows has no folder of its own yet.
+            place = f"{version}/sink_table={name}" if name in counts else f"{version}-empty/{name}"
+            if name not in counts:
+                spark.createDataFrame([], DIMENSION_SCHEMA).write.parquet(place)
+            spark.catalog.createTable(table, path=place, source="parquet", schema=DIMENSION_SCHEMA)
+    listed = [(name, counts.get(name, 0)) for name in sorted(live - {None})]
+    return spark.createDataFrame(listed, "table_name string, row_count long")
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
