@@ -61,6 +61,17 @@ def rule_versions(rule_changes: DataFrame, kind: str) -> DataFrame:
             .select(*RULE_FIELDS, F.col("ts_ms").alias("valid_from"), "valid_to"))
 
 
+def source_tables(rule_changes: DataFrame, kind: str, sinks: list[str] | None = None) -> list[str]:
+    """The source tables that rules of ``kind`` (and for some ``sinks``) name or once named.
+
+    Rules are few, so the names are fetched and serve as a filter on the change log.
+    """
+    named = _rule_events(rule_changes).where((F.col("kind") == kind) & F.col("source_table").isNotNull())
+    if sinks is not None:
+        named = named.where(F.col("sink_table").isin(sinks))
+    return sorted(r.source_table for r in named.select("source_table").distinct().collect())
+
+
 def route_dimensions(changes: DataFrame, dim_rules: DataFrame) -> DataFrame:
     """Tag each change with its dimension rule: sink table, row key and kept cells.
 
@@ -127,11 +138,10 @@ def sync_actions(rule_changes: DataFrame) -> DataFrame:
 
 def dim_row_counts(dims: DataFrame) -> DataFrame:
     """Per dimension table: row count and the sorted set of cell names in use."""
-    counts = dims.groupBy("sink_table").agg(F.count(F.lit(1)).alias("row_count"))
-    names = (dims.select("sink_table", F.explode(F.map_keys("cells")).alias("c"))
-             .groupBy("sink_table").agg(F.array_sort(F.collect_set("c")).alias("columns")))
-    return counts.join(names, "sink_table", "left").select(
-        "sink_table", "row_count", F.coalesce("columns", F.array().cast("array<string>")).alias("columns"))
+    # A row without cells gives one entry with null position and name.
+    names = dims.select("sink_table", F.posexplode_outer(F.map_keys("cells")).alias("pos", "name"))
+    return names.groupBy("sink_table").agg(
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("row_count"), F.array_sort(F.collect_set("name")).alias("columns"))
 
 
 def _op_of_source_type(col: Column) -> Column:

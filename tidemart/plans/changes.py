@@ -35,7 +35,7 @@ def current_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def _dimension_rows(spark: SparkSession, root: str) -> DataFrame:
     rule_changes = changes(spark, root, RULE_CHANGES)
-    return rules.dimension_sync(rule_changes, all_changes(spark, root))
+    return rules.dimension_sync(rule_changes, all_changes(spark, root, rules.source_tables(rule_changes, "dim")))
 
 
 def dimension_sync(spark: SparkSession, root: str) -> DataFrame:
@@ -67,11 +67,14 @@ def current_table_state(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_routing(spark: SparkSession, root: str) -> DataFrame:
     """Business changes routed to fact topics by the rules in force at their time."""
-    return rules.fact_routing(changes(spark, root, RULE_CHANGES), changes(spark, root))
+    return _routed(spark, root)
 
 
-def _routed(spark: SparkSession, root: str, sinks: list[str]) -> DataFrame:
-    return fact_routing(spark, root).where(F.col("sink_table").isin(sinks))
+def _routed(spark: SparkSession, root: str, sinks: list[str] | None = None) -> DataFrame:
+    """Routed facts, of some sinks or all; only tables that their rules name are decoded and shuffled."""
+    rule_changes = changes(spark, root, RULE_CHANGES)
+    routed = rules.fact_routing(rule_changes, changes(spark, root, tables=rules.source_tables(rule_changes, "dwd", sinks)))
+    return routed if sinks is None else routed.where(F.col("sink_table").isin(sinks))
 
 
 def favor_add_facts(spark: SparkSession, root: str) -> DataFrame:
