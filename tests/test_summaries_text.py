@@ -77,3 +77,11 @@ def test_bloom_dedup_drops_every_repeat_and_few_first_occurrences(spark):
     keys = [(r.order_id, r.ts_ms) for r in kept]
     assert len(keys) == len(set(keys))
     assert len(keys) >= 0.98 * n
+
+
+def test_contained_words_found_in_a_long_list(spark):
+    """The words are made up for the test."""
+    lexicon = spark.createDataFrame([(f"word{i:04d}",) for i in range(2_000)] + [("word",)], "word string")
+    reviews = spark.createDataFrame([("a word1999 and word0003", "", ""), ("clean", "", "")], "msg string, violation_grade string, violation_msg string")
+    got = {r.msg: (r.violation_grade, r.violation_msg) for r in text.flag_contains(reviews, lexicon).collect()}
+    assert got == {"a word1999 and word0003": ("P1", "word1999, word, word0003"), "clean": ("", "")}

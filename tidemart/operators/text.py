@@ -17,9 +17,6 @@ WORD_LIST_SUFFIX = ".txt"
 SEGMENT_DICTIONARY = "segment/main.dic"
 # Review grades.
 GRADE_EXACT, GRADE_CONTAINS = "P0", "P1"
-# Above this many words, substring search switches from a JVM array scan to
-# an Aho-Corasick automaton in a pandas UDF.
-SMALL_LEXICON = 500
 
 _WS = r"\p{IsWhite_Space}"
 
@@ -116,7 +113,7 @@ def flag_exact(reviews: DataFrame, lexicon: DataFrame, text_col: str = "msg") ->
             .drop("_last", "_hit"))
 
 
-def _contains_small(text: Column, words: list[str]) -> Column:
+def _contained_words(text: Column, words: list[str]) -> Column:
     lex = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
     found = F.filter(lex, lambda w: F.instr(text, w) > 0)
     ranked = F.array_sort(F.transform(found, lambda w: F.struct(
@@ -124,42 +121,12 @@ def _contains_small(text: Column, words: list[str]) -> Column:
     return F.array_join(F.transform(ranked, lambda s: s["w"]), ", ")
 
 
-def _contains_large(spark: SparkSession, words: list[str]):
-    bc = spark.sparkContext.broadcast(words)
-
-    @F.pandas_udf(T.StringType())
-    def find(texts):
-        import ahocorasick
-        import pandas as pd
-        auto = ahocorasick.Automaton()
-        for w in bc.value:
-            auto.add_word(w, w)
-        auto.make_automaton()
-        out = []
-        for t in texts:
-            if t is None:
-                out.append(None)
-                continue
-            first = {}
-            for end, w in auto.iter(t):
-                start = end - len(w) + 1
-                if w not in first or start < first[w]:
-                    first[w] = start
-            out.append(", ".join(sorted(first, key=lambda w: (first[w], -len(w)))))
-        return pd.Series(out)
-
-    return find
-
-
 def flag_contains(reviews: DataFrame, lexicon: DataFrame, text_col: str = "msg") -> DataFrame:
     """For rows not graded yet, ``P1`` when lexicon words occur anywhere (case-sensitive),
     listing them once each by first position (ties: longer first)."""
     words = _collect_words(lexicon)
     text = F.col(text_col)
-    if len(words) <= SMALL_LEXICON:
-        found = _contains_small(text, words)
-    else:
-        found = _contains_large(reviews.sparkSession, words)(text)
+    found = _contained_words(text, words)
     todo = F.col("violation_grade") == ""
     r = reviews.withColumn("_found", F.when(todo, found))
     r = r.withColumn("_hit", todo & F.col("_found").isNotNull() & (F.col("_found") != ""))
