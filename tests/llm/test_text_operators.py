@@ -68,6 +68,14 @@ def test_page_text(spark):
     assert (found[2].text, found[3].text, found[5].text) == ("", "", "cut")
 
 
+def test_long_notices_do_not_part_an_article(spark):
+    intro, body, last = ("intro " * 10).strip(), ("body " * 25).strip(), ("last " * 20).strip()
+    page = f"""<nav>Menu</nav><article><p>{intro}</p><form><p>{"letter " * 30}</p></form><p>{body}</p>
+    <div class="advert"><p>{"buy " * 30}</p></div><p>{last}</p></article><footer>No one</footer>"""
+    df = spark.createDataFrame([(1, page)], "page_id long, html string")
+    assert extraction.extract(df, extraction.fit(df)).first().text == "\n\n".join([intro, body, last])
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(60, 8))

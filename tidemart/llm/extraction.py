@@ -4,7 +4,7 @@ A page is read as a sequence of words and tags. Words score by where they
 stand, tags by their name; the weights are log odds learned from pages whose
 markup names its main part. A linear scan finds the contiguous region with the
 highest sum, which is the article; parts inside it that are marked as menus,
-notices, forms or comments are left out.
+notices, forms or comments are left out and do not part it.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ LABELLED_PAGES = 2000
 
 def tokens(page: str) -> Iterator[tuple[str, str, str]]:
     """The page in order: (kind, name or text, place). Kind is ``tag`` or ``text``;
-    place is ``main``, ``aside``, ``link`` or ``plain``, the innermost that applies."""
+    place is ``inset`` (a marked part inside the main part), ``aside`` (one elsewhere),
+    ``main``, ``link`` or ``plain``, the first that applies."""
     page = RAW.sub(" ", page)
     main = link = 0
     aside: str | None = None
@@ -43,7 +44,7 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
     end = 0
     for match in TOKEN.finditer(page):
         if match.start() > end:
-            yield "text", page[end:match.start()], "aside" if aside else "main" if main else "link" if link else "plain"
+            yield "text", page[end:match.start()], ("inset" if main else "aside") if aside else "main" if main else "link" if link else "plain"
         end = match.end()
         name = (match[2] or match[5] or "").lower()
         if not name:
@@ -61,9 +62,9 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
             main = max(0, main - 1) if closing else main + 1
         elif name == "a":
             link = 0 if closing else 1
-        yield "tag", name, "aside" if aside else "main" if main else "plain"
+        yield "tag", name, ("inset" if main else "aside") if aside else "main" if main else "plain"
     if end < len(page):
-        yield "text", page[end:], "aside" if aside else "main" if main else "link" if link else "plain"
+        yield "text", page[end:], ("inset" if main else "aside") if aside else "main" if main else "link" if link else "plain"
 
 
 def fit(pages: DataFrame, column: str = "html", labelled_pages: int = LABELLED_PAGES) -> dict[str, float]:
@@ -87,7 +88,7 @@ def fit(pages: DataFrame, column: str = "html", labelled_pages: int = LABELLED_P
 
     counts = chosen.mapInPandas(count, "name string, main boolean, n long").groupBy("name").agg(
         F.sum(F.when(F.col("main"), F.col("n")).otherwise(0)).alias("inside"), F.sum(F.when(~F.col("main"), F.col("n")).otherwise(0)).alias("outside")).collect()
-    weights = {"#main": 1.0, "#plain": 1.0, "#link": 0.1, "#aside": -1.0}
+    weights = {"#main": 1.0, "#plain": 1.0, "#link": 0.1, "#aside": -1.0, "#inset": 0.0}
     for row in counts:
         odds = float(np.log((row["inside"] + 1) / (row["outside"] + 1)))
         if row["name"] == "#main":
@@ -112,7 +113,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     region = (0, 0)
     for i, (kind, value, place) in enumerate(sequence):
         if kind == "tag":
-            total += weights.get(value, -1.0) if place != "main" else 0.0
+            total += weights.get(value, -1.0) if place not in ("main", "inset") else 0.0
         else:
             total += len(value.split()) * outside.get(place, weights["#" + place])
         if total <= 0:
@@ -121,7 +122,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
             best, region = total, (start, i + 1)
     blocks, block = [], []
     for kind, value, place in sequence[region[0]:region[1]]:
-        if kind == "text" and place != "aside" and place not in outside:
+        if kind == "text" and place not in ("aside", "inset") and place not in outside:
             block.append(value)
         elif kind == "tag" and value == "br":
             block.append(" ")
