@@ -76,6 +76,18 @@ def test_long_notices_do_not_part_an_article(spark):
     assert extraction.extract(df, extraction.fit(df)).first().text == "\n\n".join([intro, body, last])
 
 
+def test_marked_parts_end_where_their_end_tag_is_omitted(spark):
+    pages = ["<article><p>One<p class='notice'>Buy now<p>two</p><p>three</p></article>",
+             "<p class='notice'>We use cookies<article><p>One<p>two<p>three</article>",
+             "<ul><li class='share'>Post<li class='share'>Send</ul><article><p>One<ul><li>two<li class='share'>Post</ul><p>three</article>",
+             "<li class='share'>Post<article><p>One<p>two<p>three</article>",
+             "<article><p>One<table><tr><td class='ad'>Buy<td>two<tr class='ad'><td>Buy</table>three</article>",
+             "<ul><li class='related'><article>Another</article></li></ul><article><p>One<p>two<p>three</article>"]
+    df = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    found = {r.page_id: r.text for r in extraction.extract(df, extraction.fit(df)).collect()}
+    assert found == dict.fromkeys(range(len(pages)), "One\n\ntwo\n\nthree")
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(60, 8))

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
-from collections.abc import Iterator
+from bisect import bisect
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,41 +31,110 @@ NAMED = re.compile(r"""(?:\b(?:class|id|role)\s*=\s*)(?:"[^"]*?|'[^']*?|)(?<![A-
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q",
           "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+# Start tags that end an open element whose end tag may be omitted: the elements they end, and those within which they leave outer ones open.
+ENDS = {name: ({"p", "head"}, {"button", *MAIN}) for name in (
+    "address", "article", "aside", "blockquote", "body", "center", "details", "dialog", "div", "dl", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2",
+    "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "main", "menu", "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul")}
+ENDS |= {"li": ({"li", "p"}, {"ul", "ol", "menu", *MAIN}), "option": ({"option"}, {"select", *MAIN}), "optgroup": ({"option", "optgroup"}, {"select", *MAIN})}
+ENDS |= dict.fromkeys(("dt", "dd"), ({"dt", "dd", "p"}, {"dl", *MAIN}))
+ENDS |= dict.fromkeys(("td", "th"), ({"td", "th", "caption"}, {"table", *MAIN})) | {"tr": ({"td", "th", "tr", "caption"}, {"table", *MAIN})}
+ENDS |= dict.fromkeys(("thead", "tbody", "tfoot"), ({"td", "th", "tr", "caption", "thead", "tbody", "tfoot"}, {"table", *MAIN}))
 LABELLED_PAGES = 2000
 
 
+def parts(tags: list[tuple[str, bool, str]]) -> list[int]:
+    """For each of the ``tags`` (name, closing, attributes), the index of the tag that
+    ends the marked part it opens; 0 where it opens none.
+
+    Elements end as in HTML, also where their end tag is omitted. A part that has
+    no end tag of its own ends at an opening article or main part at the latest.
+    """
+    ends, own = [0] * len(tags), [False] * len(tags)
+    # Open elements, and their places in that list by name; "" stands for those ended out of order.
+    stack: list[tuple[str, int]] = []
+    places: defaultdict[str, list[int]] = defaultdict(list)
+    blocks: list[int] = []
+
+    def last(names: Iterable[str]) -> int:
+        return max((places[n][-1] for n in names if places[n]), default=-1)
+
+    def end(place: int, at: int) -> None:
+        while len(stack) > place:
+            name, start = stack.pop()
+            places[name].pop()
+            ends[start] = ends[start] or at
+        while blocks and blocks[-1] >= place:
+            blocks.pop()
+
+    for i, (name, closing, rest) in enumerate(tags):
+        if not closing:
+            if name in ENDS:
+                names, within = ENDS[name]
+                inner = last(within)
+                open_ = [places[n][-1] for n in names if places[n] and places[n][-1] > inner]
+                if open_:
+                    end(min(open_), i)
+            if name not in VOID and not rest.endswith("/"):
+                places[name].append(len(stack))
+                if name not in INLINE:
+                    blocks.append(len(stack))
+                stack.append((name, i))
+        elif places[name]:
+            place = places[name][-1]
+            start = stack[place][1]
+            if name in INLINE and blocks and blocks[-1] > place:
+                # The blocks inside stay open.
+                places[name].pop()
+                places[""].append(place)
+                stack[place] = "", start
+                ends[start], own[start] = i, True
+            elif name in MAIN or name in {"body", "html"} or place > last(MAIN):
+                own[start] = True
+                end(place, i)
+    end(0, len(tags))
+    mains = [i for i, (name, closing, _) in enumerate(tags) if name in MAIN and not closing]
+    for i, (name, closing, rest) in enumerate(tags):
+        if not ends[i] or name in MAIN or name in {"body", "html"} or not (name in ASIDE or rest and NAMED.search(rest)):
+            ends[i] = 0
+        elif not own[i] and (k := bisect(mains, i)) < len(mains):
+            ends[i] = min(ends[i], mains[k])
+    return ends
+
+
 def tokens(page: str) -> Iterator[tuple[str, str, str]]:
     """The page in order: (kind, name or text, place). Kind is ``tag`` or ``text``;
     place is ``inset`` (a marked part inside the main part), ``aside`` (one elsewhere),
     ``main``, ``link`` or ``plain``, the first that applies."""
     page = RAW.sub(" ", page)
-    main = link = 0
-    aside: str | None = None
-    depth = 0
-    end = 0
-    for match in TOKEN.finditer(page):
+    found = list(TOKEN.finditer(page))
+    tags = [((m[2] or m[5]).lower(), bool(m[1] or m[4]), m[3] or m[6] or "") for m in found if m[2] or m[5]]
+    ends = parts(tags)
+    main = link = until = end = 0
+    i = -1
+
+    def place() -> str:
+        if i < until:
+            return "inset" if main else "aside"
+        return "main" if main else "link" if link else "plain"
+
+    for match in found:
         if match.start() > end:
-            yield "text", page[end:match.start()], ("inset" if main else "aside") if aside else "main" if main else "link" if link else "plain"
+            yield "text", page[end:match.start()], place()
         end = match.end()
-        name = (match[2] or match[5] or "").lower()
-        if not name:
+        if not (match[2] or match[5]):
             continue
-        closing, rest = match[1] or match[4], match[3] or match[6] or ""
-        if aside:
-            if name == aside and not rest.endswith("/"):
-                depth += -1 if closing else 1
-            if not depth or closing and name in {"body", "html", *MAIN}:
-                aside = None
-        elif not closing and name not in VOID and name not in MAIN and name not in {"body", "html"} and not rest.endswith("/") and (
-                name in ASIDE or rest and NAMED.search(rest)):
-            aside, depth = name, 1
-        elif name in MAIN:
-            main = max(0, main - 1) if closing else main + 1
-        elif name == "a":
-            link = 0 if closing else 1
-        yield "tag", name, ("inset" if main else "aside") if aside else "main" if main else "plain"
+        i += 1
+        name, closing, _ = tags[i]
+        until = max(until, ends[i])
+        if i >= until:
+            if name in MAIN:
+                main = max(0, main - 1) if closing else main + 1
+            elif name == "a":
+                link = 0 if closing else 1
+        here = place()
+        yield "tag", name, "plain" if here == "link" else here
     if end < len(page):
-        yield "text", page[end:], ("inset" if main else "aside") if aside else "main" if main else "link" if link else "plain"
+        yield "text", page[end:], place()
 
 
 def fit(pages: DataFrame, column: str = "html", labelled_pages: int = LABELLED_PAGES) -> dict[str, float]:
