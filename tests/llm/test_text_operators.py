@@ -105,6 +105,22 @@ def test_embedding_links_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in (900, 901, 902, 903))
 
 
+def test_embedding_links_of_a_large_table_are_complete(spark):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(3000, 16))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    # Neighbours of cosine 0.9 to 0.91, each in the direction of another vector.
+    aim = np.roll(base, 1, axis=0)
+    aim -= (aim * base).sum(axis=1, keepdims=True) * base
+    near = rng.uniform(0.9, 0.91, (3000, 1))
+    vectors = np.vstack([base, near * base + np.sqrt(1 - near ** 2) * aim / np.linalg.norm(aim, axis=1, keepdims=True)])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in embeddings.near_duplicate_vectors(df).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    wanted = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert sum(wanted) >= 6000 and found == dict(enumerate(wanted))
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(["w"] * rng.choice([1, 5, 20, 300])), None, rng.choice(["a", "a", "a", "a", "b", None]), 0) for i in range(900)]

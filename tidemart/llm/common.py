@@ -126,10 +126,9 @@ def components(edges: DataFrame) -> DataFrame:
     return mapping
 
 
-def block_labels(linked: np.ndarray) -> np.ndarray:
-    """For a boolean matrix of links between n things: the smallest index each one reaches."""
-    label = np.arange(len(linked))
-    a, b = np.nonzero(linked)
+def link_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For links ``a`` to ``b`` between n things: the smallest index each one reaches."""
+    label = np.arange(n)
     while True:
         low = label.copy()
         np.minimum.at(low, a, label[b])
@@ -140,6 +139,11 @@ def block_labels(linked: np.ndarray) -> np.ndarray:
         label = low
 
 
+def block_labels(linked: np.ndarray) -> np.ndarray:
+    """For a boolean matrix of links between n things: the smallest index each one reaches."""
+    return link_labels(len(linked), *np.nonzero(linked))
+
+
 def block_tasks(members: DataFrame, group: str, block_rows: int) -> DataFrame:
     """Deal the rows of each ``group`` out to tasks so that every two rows of a
     group meet in one: adds ``task``, ``part`` (the row's block) and ``other``.

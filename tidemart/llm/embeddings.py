@@ -1,43 +1,26 @@
-"""Near-duplicate embeddings with spherical k-means cells and blocked cosines.
+"""Near-duplicate embeddings by cosines of all pairs.
 
-Centroids are fitted on a bounded sample. Every vector lives in the cell of its
-nearest centroid and also visits earlier cells that are almost as near; within
-a cell, blocks of vectors are multiplied in double precision.
+Distinct vectors are dealt into blocks; each pair of blocks is a task that
+multiplies them in double precision, a strip of rows at a time. No pair is left
+out, so the work grows with the square of the number of distinct vectors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.common import block_labels, block_tasks, components, staged
+from tidemart.llm.common import components, link_labels, staged
 
 COSINE = 0.9
-SAMPLE_ROWS = 20_000
-CELL_ROWS = 500
-MOST_CELLS = 4096
-# A vector visits each earlier cell whose centroid's cosine is at most this much below its own cell's.
-MARGIN = 0.15
+# Blocks hold at least so many vectors, and at most so many numbers; between those, a table is cut into BLOCKS.
 BLOCK_ROWS = 1500
-
-
-def centroids(vectors: np.ndarray, cells: int, rounds: int = 6) -> np.ndarray:
-    """Spherical k-means: unit vectors that stand for ``cells`` groups of unit ``vectors``."""
-    rng = np.random.default_rng(3)
-    centres = vectors[rng.choice(len(vectors), min(cells, len(vectors)), replace=False)]
-    for _ in range(rounds):
-        home = (vectors @ centres.T).argmax(axis=1)
-        order = np.argsort(home, kind="stable")
-        filled, first = np.unique(home[order], return_index=True)
-        centres = centres.copy()
-        centres[filled] = np.add.reduceat(vectors[order], first, axis=0)
-        norms = np.linalg.norm(centres, axis=1, keepdims=True)
-        centres = centres / np.where(norms > 0, norms, 1)
-    return centres
+BLOCK_NUMBERS = 2 ** 21
+BLOCKS = 8
+STRIP_ROWS = 256
+MOST_PARTITIONS = 10_000
 
 
 def _unit(column: pd.Series) -> np.ndarray:
@@ -67,40 +50,37 @@ def near_duplicate_vectors(df: DataFrame, id_column: str = "vec_id", vector: str
     distinct = distinct.withColumn("node", F.xxhash64("key")).withColumn("width", F.size("vector"))
     edges, links = [], []
     for width, count in distinct.groupBy("width").count().collect():
-        own = distinct.where(F.col("width") == width)
-        share = min(1.0, SAMPLE_ROWS / count)
-        sample = own.where(F.pmod("node", F.lit(10 ** 6)) < share * 10 ** 6).select("vector").toPandas()
-        cells = max(1, min(MOST_CELLS, count // CELL_ROWS, len(sample)))
-        centres = centroids(_unit(sample["vector"]), cells) if len(sample) else np.ones((1, width))
-
-        def visit(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for column in columns:
-                near = _unit(column) @ centres.T
-                home = near.argmax(axis=1)
-                visits = (near >= near.max(axis=1, keepdims=True) - MARGIN) & (np.arange(len(centres)) <= home[:, None])
-                yield pd.Series([np.append(h, np.flatnonzero(v[:h])) for h, v in zip(home, visits)])
-
-        placed = own.select("node", "id", "weight", "vector", F.pandas_udf(visit, "array<long>")("vector").alias("cells")).withColumn("home", F.col("cells")[0])
-        members = staged(placed.select(F.col("node").alias("id"), F.col("id").alias("name"), "weight", "vector", "home", F.explode("cells").alias("cell")), "cells")
+        blocks = -(-count // max(1, min(max(BLOCK_ROWS, -(-count // BLOCKS)), BLOCK_NUMBERS // width)))
 
         def compare(frame: pd.DataFrame) -> pd.DataFrame:
-            out = []
-            for cell, part in frame.groupby("cell"):
-                part = part.drop_duplicates(["id", "part"])
-                vectors, home, block = _unit(part["vector"]), (part["home"] == cell).to_numpy(), part["part"].to_numpy()
-                linked = vectors @ vectors.T >= cosine
-                # Pairs of visitors meet in another cell; pairs within one of two blocks in that block's own task.
-                linked &= home[:, None] | home
-                if block.min() != block.max():
-                    linked &= block[:, None] != block
-                np.fill_diagonal(linked, False)
-                some = np.flatnonzero(linked.any(axis=1))
-                label, ids = block_labels(linked), part["id"].to_numpy()
-                out.append(pd.DataFrame({"a": ids[some], "b": ids[label[some]], "n": linked[some] @ part["weight"].to_numpy()}))
-            return pd.concat(out)
-
-        tasks = block_tasks(members, "cell", BLOCK_ROWS)
-        found = staged(tasks.select("task", "part", "id", "cell", "home", "weight", "vector").groupBy("task").applyInPandas(compare, "a long, b long, n long"), "links")
+            vectors, ids, weight = _unit(frame["vector"]), frame["node"].to_numpy(), frame["weight"].to_numpy(float)
+            inner = frame["low"].iloc[0] == frame["high"].iloc[0]
+            left = np.flatnonzero(frame["part"] == frame["low"])
+            right = left if inner else np.flatnonzero(frame["part"] == frame["high"])
+            others, n, forest = vectors[right].T, np.zeros(len(ids)), []
+            for start in range(0, len(left), STRIP_ROWS):
+                strip = left[start:start + STRIP_ROWS]
+                linked = vectors[strip] @ others >= cosine
+                if inner:
+                    linked &= strip[:, None] < right
+                i, j = np.nonzero(linked)
+                if len(i):
+                    a, b = strip[i], right[j]
+                    n += np.bincount(a, weight[b], len(ids)) + np.bincount(b, weight[a], len(ids))
+                    label = link_labels(len(ids), a, b)
+                    some = np.flatnonzero(label != np.arange(len(ids)))
+                    forest.append((some, label[some]))
+            if not forest:
+                return pd.DataFrame({"a": ids[:0], "b": ids[:0], "n": n[:0].astype(int)})
+            label = link_labels(len(ids), *map(np.concatenate, zip(*forest)))
+            some = np.flatnonzero(n)
+            return pd.DataFrame({"a": ids[some], "b": ids[label[some]], "n": n[some].astype(int)})
+
+        dealt = (distinct.where(F.col("width") == width).select("node", "weight", "vector", F.pmod("node", F.lit(blocks)).alias("part"))
+                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+                 .select("node", "weight", "vector", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+        tasks = dealt.repartition(min(MOST_PARTITIONS, blocks * (blocks + 1) // 2), "low", "high").groupBy("low", "high")
+        found = staged(tasks.applyInPandas(compare, "a long, b long, n long"), "links")
         edges.append(found.select("a", "b"))
         links.append(found.groupBy("a").agg(F.sum("n").alias("n")))
     empty = spark.createDataFrame([], "a long, b long, n long")
