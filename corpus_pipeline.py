@@ -16,9 +16,9 @@ from tidemart.llm.jobs import pseudonym_key, table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in some language; those without a letter go."""
+    """Documents in some language; those without a letter go. A missing ``lang`` is filled with the one found."""
     found = language.identify(docs, language.fit(docs))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemart.llm import decontamination, embeddings, extraction, language, minhash, mixing, pseudonyms, urls, warc
 from tidemart.llm.common import components, words_of
 from tidemart.session import scratch_path
@@ -53,6 +54,14 @@ def test_forward_sums_all_segmentations():
     assert np.isclose(np.exp(model.score(["abc"])[0, 0]), p ** 4 + 3 * p ** 3 + 2 * p ** 2)
 
 
+def test_missing_languages_are_filled(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(sentence(rng, 12, "abcdehilo" if i % 2 else "mnoprstuy")), None if i < 10 else "x" if i % 2 else "y", "web", 0) for i in range(120)]
+    rows += [(200, "12 !?", None, "web", 0), (201, rows[11][1], "y", "web", 0)]
+    found = {r.doc_id: r.lang for r in corpus_pipeline.identify_languages(spark, spark.createDataFrame(rows, DOCS), "").collect()}
+    assert found == {i: "x" if i % 2 else "y" for i in range(120)} | {201: "y"}
+
+
 def test_page_text(spark):
     page = """<html><head><title>No</title><script>var a = "<p>no</p>"</script></head><body><nav><a href="/">Menu</a></nav>
     <div class="cookie-notice">We use cookies on this site, please accept all of them now</div>
