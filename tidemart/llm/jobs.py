@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import decontamination, embeddings, extraction, language, minhash, mixing, pseudonyms, urls, warc
+from tidemart.llm import decontamination, embeddings, extraction, language, minhash, mixing, pseudonyms, toxicity, urls, warc
 from tidemart.session import scratch_path
 
 # Host rules for page URLs: verdict, host, path.
@@ -77,3 +77,11 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the passage's place and distance."""
     return decontamination.find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labelled ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.fit(docs.where(~held_out), table(spark, folder, "labels"))
+    return toxicity.judge(docs.withColumn("held_out", held_out), model).select("doc_id", "held_out", "score", "predicted")

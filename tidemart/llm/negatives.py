@@ -126,7 +126,7 @@ def mine(df: DataFrame, anchors: Column, id_column: str = "vec_id", vector: str
         def task(frame: pd.DataFrame) -> pd.DataFrame:
             sides = []
             for side in (frame[frame["own"]], frame[~frame["own"]]):
-                sides.append((side, _matrix(side["vector"], width), (side["norm"].to_numpy(), np.array(side["angles"].tolist()).reshape(len(side), -1))))
+                sides.append((side, _matrix(side["vector"], width), (side["norm"].to_numpy(), _matrix(side["angles"], len(directions)))))
             (ask, asked, near), (rest, vectors, far) = sides
             found = []
             for at in range(0, len(ask) if len(rest) else 0, STRIP):
