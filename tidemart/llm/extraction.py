@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>?"""
                    r"""|<(/?)([A-Za-z][\w:-]*)([^>"']*+(?:"[^"]*"[^>"']*+|'[^']*'[^>"']*+)*+)>|<(/?)([A-Za-z][\w:-]*)([^>]*)(?:>|\Z)""", re.S)
-RAW = re.compile(r"<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 MAIN = {"article", "main"}
 ASIDE = {"aside", "button", "dialog", "footer", "form", "header", "menu", "nav", "select", "head"}
 # Names in class, id or role attributes that mark such a part in other elements.
@@ -42,9 +42,33 @@ ENDS |= dict.fromkeys(("thead", "tbody", "tfoot"), ({"td", "th", "tr", "caption"
 LABELLED_PAGES = 2000
 
 
-def parts(tags: list[tuple[str, bool, str]]) -> list[int]:
+def _marked(tags: list[tuple[str, bool, str]], ends: list[int], text: list[int]) -> set[int]:
+    """The tags that open a marked part. What holds the page's main article, or is it, is none.
+
+    The main article is the largest outside marked parts. If there is none, or
+    hardly any text in it, it is the largest of all, provided that it has more text than
+    all that stands outside marked parts.
+    """
+    found = [i for i, (name, _, rest) in enumerate(tags)
+             if ends[i] and name not in {"main", "body", "html"} and (name in ASIDE or rest and NAMED.search(rest))]
+    size = {i: text[ends[i]] - text[i] for i, (name, closing, _) in enumerate(tags) if name in MAIN and not closing}
+    # Outermost marked parts, in order.
+    outer: list[int] = []
+    for i in found:
+        if not outer or i >= ends[outer[-1]]:
+            outer.append(i)
+    plain = text[-1] - sum(text[ends[i]] - text[i] for i in outer)
+    clear = max((n for i, n in size.items() if not (k := bisect(outer, i)) or i >= ends[outer[k - 1]]), default=0)
+    largest = max(size, key=size.get, default=None)
+    if largest is not None and clear * 8 < size[largest] and size[largest] > plain - clear:
+        return {i for i in found if not i <= largest < ends[i]}
+    return set(found)
+
+
+def parts(tags: list[tuple[str, bool, str]], text: list[int]) -> list[int]:
     """For each of the ``tags`` (name, closing, attributes), the index of the tag that
-    ends the marked part it opens; 0 where it opens none.
+    ends the marked part it opens; 0 where it opens none. ``text`` has the characters of
+    text before each tag, and at last those of the page.
 
     Elements end as in HTML, also where their end tag is omitted. A part that has
     no end tag of its own ends at an opening article or main part at the latest.
@@ -92,9 +116,10 @@ def parts(tags: list[tuple[str, bool, str]]) -> list[int]:
                 own[start] = True
                 end(place, i)
     end(0, len(tags))
-    mains = [i for i, (name, closing, _) in enumerate(tags) if name in MAIN and not closing]
-    for i, (name, closing, rest) in enumerate(tags):
-        if not ends[i] or name in MAIN or name in {"body", "html"} or not (name in ASIDE or rest and NAMED.search(rest)):
+    marked = _marked(tags, ends, text)
+    mains = [i for i, (name, closing, _) in enumerate(tags) if name in MAIN and not closing and i not in marked]
+    for i in range(len(tags)):
+        if i not in marked:
             ends[i] = 0
         elif not own[i] and (k := bisect(mains, i)) < len(mains):
             ends[i] = min(ends[i], mains[k])
@@ -105,10 +130,19 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
     """The page in order: (kind, name or text, place). Kind is ``tag`` or ``text``;
     place is ``inset`` (a marked part inside the main part), ``aside`` (one elsewhere),
     ``main``, ``link`` or ``plain``, the first that applies."""
-    page = RAW.sub(" ", page)
+    page = RAW.sub(lambda m: " " if m[1] else "", page)
     found = list(TOKEN.finditer(page))
     tags = [((m[2] or m[5]).lower(), bool(m[1] or m[4]), m[3] or m[6] or "") for m in found if m[2] or m[5]]
-    ends = parts(tags)
+    before, end = [0], 0
+    for match in found:
+        before[-1] += match.start() - end
+        end = match.end()
+        if match[2] or match[5]:
+            before.append(before[-1])
+    before[-1] += len(page) - end
+    ends = parts(tags, before)
+    # End tags of articles that are marked parts themselves.
+    closed = {ends[k] for k, (name, _, _) in enumerate(tags) if ends[k] and name in MAIN}
     main = link = until = end = 0
     i = -1
 
@@ -127,7 +161,7 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
         name, closing, _ = tags[i]
         until = max(until, ends[i])
         if i >= until:
-            if name in MAIN:
+            if name in MAIN and i not in closed:
                 main = max(0, main - 1) if closing else main + 1
             elif name == "a":
                 link = 0 if closing else 1
