@@ -34,15 +34,15 @@ def test_first_cart_add_of_the_day_per_user(spark):
 
 
 def test_retractions_net_to_one_version(spark):
-    vals = [change("order_info", "c", DAY0_MS, after={"id": 5, "user_id": 1, "order_status": "1001"}),
-            change("order_detail", "c", DAY0_MS, after={"id": 1, "order_id": 5, "sku_id": 2, "sku_num": 1,
-                                                       "order_price": 10, "split_total_amount": 10}),
-            change("order_info", "u", DAY0_MS + 60_000, before={"order_status": "1001"},
-                   after={"id": 5, "user_id": 1, "order_status": "1002"})]
-    ch = cdc.decode_changes(change_topic(spark, vals))
-    r = facts.order_line_retractions(ch, facts.order_details(ch)).orderBy("version", F.col("sign").desc()).collect()
-    assert [(x.version, x.sign, float(x.split_total_amount)) for x in r] == [(1, 1, 10.0), (1, -1, -10.0), (2, 1, 10.0)]
-    assert r[1].ts_ms == DAY0_MS
+    line = lambda i, order, ts: change("order_detail", "c", ts, after={"id": i, "order_id": order, "sku_id": 2, "sku_num": 1, "order_price": 10, "split_total_amount": 10})
+    update = lambda order, ts: change("order_info", "u", ts, before={"order_status": "1001"}, after={"id": order, "user_id": 1, "order_status": "1002"})
+    vals = [change("order_info", "c", DAY0_MS, after={"id": 5, "user_id": 1, "order_status": "1001"}), line(1, 5, DAY0_MS + 7), update(5, DAY0_MS + 60_000),
+            # The insert of order 6 was lost, and order 7 has no header at all.
+            line(2, 6, DAY0_MS + 9), update(6, DAY0_MS + 50_000), line(3, 7, DAY0_MS)]
+    r = facts.order_line_retractions(cdc.decode_changes(change_topic(spark, vals))).orderBy("id", "version", F.col("sign").desc()).collect()
+    assert [(x.id, x.version, x.sign, float(x.split_total_amount)) for x in r] == [(1, 1, 1, 10.0), (1, 1, -1, -10.0), (1, 2, 1, 10.0), (2, 1, 1, 10.0)]
+    # A correction falls into the window of the line that it corrects.
+    assert [x.ts_ms - DAY0_MS for x in r] == [7, 7, 7, 9]
 
 
 def test_lexicon_from_word_files(spark):

@@ -84,14 +84,12 @@ def _latest_insert(changes: DataFrame, table: str, key: str, cols: dict[str, Col
     return latest_per_key(rows, ["_k"], ["ts_ms", "seq", "arrival_time", *cols])
 
 
-def order_details(changes: DataFrame, with_arrival: bool = False) -> DataFrame:
-    """Order line facts: each line with its order header and any activity and coupon.
+def order_lines(changes: DataFrame) -> DataFrame:
+    """Order lines as inserted (the latest insert per id), without their header.
 
-    Lines and headers are their inserts (the latest one per id); a line
-    without a header gives no row. ``split_original_amount = sku_num x
-    order_price``.
+    ``split_original_amount = sku_num x order_price``.
     """
-    od = _latest_insert(changes, "order_detail", "id", {
+    lines = _latest_insert(changes, "order_detail", "id", {
         "order_id": as_long(A["order_id"]), "sku_id": as_long(A["sku_id"]),
         "sku_name": A["sku_name"], "create_time": to_timestamp(A["create_time"]),
         "sku_num": as_int(A["sku_num"]), "order_price": as_money(A["order_price"]),
@@ -99,26 +97,38 @@ def order_details(changes: DataFrame, with_arrival: bool = False) -> DataFrame:
         "split_coupon_amount": as_money(A["split_coupon_amount"]),
         "split_total_amount": as_money(A["split_total_amount"]),
     }).withColumnRenamed("_k", "id")
+    original = (F.col("sku_num").cast("decimal(16,2)") * F.col("order_price")).cast("decimal(16,4)")
+    return lines.withColumn("split_original_amount", original)
+
+
+def order_headers(changes: DataFrame) -> DataFrame:
+    """User and province of each order, from its latest insert."""
+    return _latest_insert(changes, "order_info", "id", {
+        "user_id": as_long(A["user_id"]), "province_id": as_long(A["province_id"]),
+    }).select(F.col("_k").alias("order_id"), "user_id", "province_id")
+
+
+def order_details(changes: DataFrame, with_arrival: bool = False) -> DataFrame:
+    """Order line facts: each line with its order header and any activity and coupon.
+
+    Lines and headers are their inserts (the latest one per id); a line
+    without a header gives no row.
+    """
     act = _latest_insert(changes, "order_detail_activity", "order_detail_id", {
         "activity_id": as_long(A["activity_id"]), "activity_rule_id": as_long(A["activity_rule_id"]),
     }).select(F.col("_k").alias("id"), "activity_id", "activity_rule_id")
     cou = _latest_insert(changes, "order_detail_coupon", "order_detail_id", {
         "coupon_id": as_long(A["coupon_id"]),
     }).select(F.col("_k").alias("id"), "coupon_id")
-    oi = _latest_insert(changes, "order_info", "id", {
-        "user_id": as_long(A["user_id"]), "province_id": as_long(A["province_id"]),
-    }).select(F.col("_k").alias("order_id"), "user_id", "province_id")
     # Lines, activities and coupons share the line id, so they join without
     # a new shuffle; the header join then shuffles once on order_id.
-    j = od.join(act, "id", "left").join(cou, "id", "left").join(oi, "order_id")
-    original = (F.col("sku_num").cast("decimal(16,2)") * F.col("order_price")).cast("decimal(16,4)")
-    out = j.select(
+    j = order_lines(changes).join(act, "id", "left").join(cou, "id", "left").join(order_headers(changes), "order_id")
+    return j.select(
         "id", "order_id", "user_id", "sku_id", "sku_name", "province_id", "activity_id",
         "activity_rule_id", "coupon_id", ts_date_text("create_time").alias("date_id"),
-        "create_time", "sku_num", original.alias("split_original_amount"),
+        "create_time", "sku_num", "split_original_amount",
         "split_activity_amount", "split_coupon_amount", "split_total_amount", "ts_ms",
         *(["arrival_time"] if with_arrival else []))
-    return out
 
 
 def order_cancellations(changes: DataFrame, details: DataFrame) -> DataFrame:
@@ -281,19 +291,19 @@ def order_lifecycle(changes: DataFrame) -> DataFrame:
                     "created_ms", *LIFECYCLE_MILESTONES)
 
 
-def order_line_retractions(changes: DataFrame, details: DataFrame) -> DataFrame:
+def order_line_retractions(changes: DataFrame) -> DataFrame:
     """Signed corrections for order lines repeated by header changes.
 
     Versions of a line pair its insert with each non-delete change of its
-    order header, in the header's ``(ts_ms, seq)`` order. Version 1 gives
-    ``+1``; each later version first retracts the previous one (``-1`` with
-    the previous ``ts_ms``) and then adds itself. Per line the signed
-    amounts net to one version.
+    order header, in the header's ``(ts_ms, seq)`` order, also where the header's own
+    insert was lost. Every version adds the line's amounts (``+1``), and every one
+    but the last is taken back (``-1``) when the next comes. All rows have the
+    line's own ``ts_ms``, so a correction falls into the window it corrects.
     """
     hdr = table_changes(changes, "order_info").where(F.col("op") != "d").select(
         as_long(A["id"]).alias("order_id"), F.col("ts_ms").alias("h_ts"), F.col("seq").alias("h_seq"))
-    d = details.select("id", "order_id", "sku_id", "split_original_amount", "split_activity_amount",
-                       "split_coupon_amount", "split_total_amount")
+    d = order_lines(changes).select("id", "order_id", "sku_id", "ts_ms", "split_original_amount", "split_activity_amount",
+                                    "split_coupon_amount", "split_total_amount")
     v = d.join(hdr, "order_id")
     w = Window.partitionBy("id").orderBy("h_ts", "h_seq")
     v = (v.withColumn("version", F.row_number().over(w).cast("int"))
@@ -303,6 +313,6 @@ def order_line_retractions(changes: DataFrame, details: DataFrame) -> DataFrame:
     amounts = ["split_original_amount", "split_activity_amount", "split_coupon_amount",
                "split_total_amount"]
     types = {"split_original_amount": "decimal(16,4)"}
-    return e.select("id", "version", "sign", "sku_id", F.col("h_ts").alias("ts_ms"),
+    return e.select("id", "version", "sign", "sku_id", "ts_ms",
                     *[(F.col(a) * F.col("sign")).cast(types.get(a, "decimal(16,2)")).alias(a)
                       for a in amounts])

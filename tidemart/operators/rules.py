@@ -121,6 +121,57 @@ def dimension_sync(rule_changes: DataFrame, changes: DataFrame) -> DataFrame:
     return apply_dimension_changes(route_dimensions(changes, rules))
 
 
+def dimension_history(rule_changes: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every dimension row: (sink_table, row_key, valid_from, valid_to, cells).
+
+    A put starts a version and carries on the cells that it doesn't set; a delete
+    ends the row with all its cells. ``valid_to`` is the time of the key's next
+    change, null while a version holds. Of changes at one time only the last leaves
+    a version. Each cell is carried by a running window, so a row key with very many
+    changes is sorted (with spilling), never held in memory.
+    """
+    dims = current_rules(rule_changes).where(F.col("kind") == "dim")
+    # Rules are few, and so are the columns they name.
+    names = sorted({c for r in dims.select("sink_columns").distinct().collect() for c in (r.sink_columns or "").split(",")})
+    key = Window.partitionBy("sink_table", "row_key").orderBy("ts_ms", "seq")
+    lives = (route_dimensions(changes, dims).withColumn("valid_to", F.lead("ts_ms").over(key))
+             .withColumn("_life", F.count_if(F.col("op") == "d").over(key)))
+    life = Window.partitionBy("sink_table", "row_key", "_life").orderBy("ts_ms", "seq")
+    kept = F.filter(F.array(*[F.struct(F.lit(c).alias("k"), F.last(F.when(F.col("op") != "d", F.col("cells")[c]), ignorenulls=True).over(life).alias("v"))
+                              for c in names]), lambda e: e["v"].isNotNull())
+    return (lives.withColumn("_cells", F.map_from_entries(kept))
+            .where((F.col("op") != "d") & ~F.col("ts_ms").eqNullSafe(F.col("valid_to")))
+            .select("sink_table", "row_key", F.col("ts_ms").alias("valid_from"), "valid_to", F.col("_cells").alias("cells")))
+
+
+def look_up_as_of(df: DataFrame, history: DataFrame, sink_table: str, key: str, time: str, columns: dict[str, str]) -> DataFrame:
+    """Attach cells of one dimension as valid at each row's ``time``: ``columns`` maps cells to new columns.
+
+    Rows without a version at that time keep nulls.
+    """
+    v = history.where(F.col("sink_table") == sink_table).select(
+        F.col("row_key").alias("_key"), "valid_from", "valid_to", *[F.col("cells")[c].alias(n) for c, n in columns.items()])
+    held = (df[key].cast("string") == v["_key"]) & (v["valid_from"] <= df[time]) & (v["valid_to"].isNull() | (df[time] < v["valid_to"]))
+    return df.join(v, held, "left").drop("_key", "valid_from", "valid_to")
+
+
+def table_generations(rule_changes: DataFrame) -> DataFrame:
+    """Every generation of every dimension table: a put of a rule starts one, the next change of that rule ends it."""
+    ev = _rule_events(rule_changes).where(F.col("kind") == "dim")
+    ended = F.lead("ts_ms").over(Window.partitionBy("source_table").orderBy("ts_ms", "seq"))
+    return ev.withColumn("ended_ms", ended).where("put").select(
+        F.col("seq").alias("rule_seq"), "source_table", "sink_table", "sink_columns", "sink_row_key", F.col("ts_ms").alias("created_ms"), "ended_ms")
+
+
+def generation_rows(generations: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows (rule_seq, row_key, cells) that each generation's table had at its end, or has now."""
+    by_number = generations.select("source_table", F.col("rule_seq").cast("string").alias("sink_table"), "sink_columns", "sink_row_key")
+    ends = F.broadcast(generations.select(F.col("rule_seq").cast("string").alias("sink_table"), "ended_ms"))
+    routed = route_dimensions(changes, by_number).join(ends, "sink_table").where("ended_ms is null or ts_ms < ended_ms").drop("ended_ms")
+    rows = apply_dimension_changes(routed)
+    return rows.select(F.col("sink_table").cast("long").alias("rule_seq"), "row_key", "cells")
+
+
 def sync_actions(rule_changes: DataFrame) -> DataFrame:
     """Catalog actions implied by dimension-rule changes.
 

@@ -82,31 +82,42 @@ def traffic_by_channel(pages: DataFrame, size_ms: int = TEN_SECONDS, daily: bool
     return labelled(out, DAY_MS if daily else size_ms, [*keys, "uv_ct", "sv_ct", "pv_ct", "dur_sum"])
 
 
-def home_detail_uv(pages: DataFrame, size_ms: int = TEN_SECONDS) -> DataFrame:
-    """Devices making their first ``home`` and first ``good_detail`` view of the day."""
+def home_detail_counts(pages: DataFrame, size_ms: int = TEN_SECONDS) -> DataFrame:
+    """Per window start ``_w``: devices making their first ``home`` and first ``good_detail`` view of the day."""
     p = pages.where(F.col("page_id").isin("home", "good_detail"))
     f = first_of_day(p, ["mid", "page_id"], "ts", "log_id")
-    g = (f.groupBy(window_key("ts", size_ms))
-         .agg(F.count(F.when(F.col("page_id") == "home", 1)).alias("home_uv_ct"),
-              F.count(F.when(F.col("page_id") == "good_detail", 1)).alias("good_detail_uv_ct")))
-    return labelled(g, size_ms, ["home_uv_ct", "good_detail_uv_ct"])
+    return (f.groupBy(window_key("ts", size_ms))
+            .agg(F.count(F.when(F.col("page_id") == "home", 1)).alias("home_uv_ct"),
+                 F.count(F.when(F.col("page_id") == "good_detail", 1)).alias("good_detail_uv_ct")))
 
 
-def user_logins(pages: DataFrame, size_ms: int = TEN_SECONDS, gap_days: int = 8) -> DataFrame:
-    """Daily unique logged-in users and users back after ``gap_days`` or more days.
+def home_detail_uv(pages: DataFrame, size_ms: int = TEN_SECONDS) -> DataFrame:
+    """Devices making their first ``home`` and first ``good_detail`` view of the day."""
+    return labelled(home_detail_counts(pages, size_ms), size_ms, ["home_uv_ct", "good_detail_uv_ct"])
+
+
+def logins(pages: DataFrame) -> DataFrame:
+    """Page rows with a non-empty ``uid`` whose ``last_page_id`` is empty or ``login``."""
+    return pages.where(~is_blank("uid") & (is_blank("last_page_id") | (F.col("last_page_id") == "login")))
 
-    A login is a page row with a non-empty ``uid`` whose ``last_page_id`` is
-    empty or ``login``. The previous login date comes from a ``lag`` over the
-    per-user table of login days, which holds one row per user and day.
+
+def login_counts(logged_in: DataFrame, size_ms: int = TEN_SECONDS, gap_days: int = 8) -> DataFrame:
+    """Per window start ``_w``: users with their first login of the day, and those of them back after ``gap_days``.
+
+    The previous login date comes from a ``lag`` over the per-user table of
+    login days, which holds one row per user and day.
     """
-    lg = pages.where(~is_blank("uid") & (is_blank("last_page_id") | (F.col("last_page_id") == "login")))
-    f = first_of_day(lg, ["uid"], "ts", "log_id")
+    f = first_of_day(logged_in, ["uid"], "ts", "log_id")
     w = Window.partitionBy("uid").orderBy("_date")
     prev = F.lag("_date").over(w)
     f = f.withColumn("back", prev.isNotNull() & (F.datediff("_date", prev) >= gap_days))
-    g = (f.groupBy(window_key("ts", size_ms))
-         .agg(F.count(F.when(F.col("back"), 1)).alias("back_ct"), F.count(F.lit(1)).alias("uu_ct")))
-    return labelled(g, size_ms, ["back_ct", "uu_ct"])
+    return (f.groupBy(window_key("ts", size_ms))
+            .agg(F.count(F.when(F.col("back"), 1)).alias("back_ct"), F.count(F.lit(1)).alias("uu_ct")))
+
+
+def user_logins(pages: DataFrame, size_ms: int = TEN_SECONDS, gap_days: int = 8) -> DataFrame:
+    """Daily unique logged-in users and users back after ``gap_days`` or more days."""
+    return labelled(login_counts(logins(pages), size_ms, gap_days), size_ms, ["back_ct", "uu_ct"])
 
 
 def cart_add_uu(adds: DataFrame, size_ms: int = TEN_SECONDS) -> DataFrame:
@@ -125,20 +136,32 @@ SKU_NAME_COLUMNS = ["sku_name", "spu_id", "spu_name", "trademark_id", "trademark
                     "category3_id", "category3_name"]
 
 
+SKU_AMOUNTS = ["original_amount", "activity_reduce_amount", "coupon_reduce_amount", "order_amount"]
+
+
+def sku_order_sums(details: DataFrame, size_ms: int = ONE_SECOND) -> DataFrame:
+    """Per window start ``_w`` and SKU: lines and their original, activity, coupon and order amounts."""
+    return (details.where(F.col("ts_ms").isNotNull())
+            .groupBy(window_key("ts_ms", size_ms), "sku_id")
+            .agg(F.count(F.lit(1)).alias("line_count"),
+                 F.sum(_z("split_original_amount")).cast("decimal(38,4)").alias("original_amount"),
+                 F.sum(_z("split_activity_amount")).cast("decimal(38,2)").alias("activity_reduce_amount"),
+                 F.sum(_z("split_coupon_amount")).cast("decimal(38,2)").alias("coupon_reduce_amount"),
+                 F.sum(_z("split_total_amount")).cast("decimal(38,2)").alias("order_amount")))
+
+
+def name_skus(sums: DataFrame, sku_dim: DataFrame, size_ms: int = ONE_SECOND) -> DataFrame:
+    """Label the windows of SKU sums and attach product, brand and category names."""
+    j = sums.join(sku_dim.select("sku_id", *SKU_NAME_COLUMNS), "sku_id", "left")
+    return labelled(j, size_ms, ["sku_id", *SKU_NAME_COLUMNS, *SKU_AMOUNTS])
+
+
 def sku_orders(details: DataFrame, sku_dim: DataFrame, size_ms: int = ONE_SECOND) -> DataFrame:
     """Per SKU and window: original, activity, coupon and order amounts, then names.
 
     Aggregates first, so the dimension lookup runs once per window and SKU.
     """
-    g = (details.where(F.col("ts_ms").isNotNull())
-         .groupBy(window_key("ts_ms", size_ms), "sku_id")
-         .agg(F.sum(_z("split_original_amount")).cast("decimal(38,4)").alias("original_amount"),
-              F.sum(_z("split_activity_amount")).cast("decimal(38,2)").alias("activity_reduce_amount"),
-              F.sum(_z("split_coupon_amount")).cast("decimal(38,2)").alias("coupon_reduce_amount"),
-              F.sum(_z("split_total_amount")).cast("decimal(38,2)").alias("order_amount")))
-    j = g.join(sku_dim.select("sku_id", *SKU_NAME_COLUMNS), "sku_id", "left")
-    return labelled(j, size_ms, ["sku_id", *SKU_NAME_COLUMNS, "original_amount",
-                                 "activity_reduce_amount", "coupon_reduce_amount", "order_amount"])
+    return name_skus(sku_order_sums(details, size_ms), sku_dim, size_ms)
 
 
 def sku_orders_by_arrival(details: DataFrame, size_ms: int = ONE_SECOND) -> DataFrame:
@@ -150,17 +173,25 @@ def sku_orders_by_arrival(details: DataFrame, size_ms: int = ONE_SECOND) -> Data
     return labelled(g, size_ms, ["sku_id", "line_count", "order_amount"])
 
 
+def province_order_sums(details: DataFrame, size_ms: int = ONE_SECOND, daily: bool = False) -> DataFrame:
+    """Per window start ``_w`` and province: exact distinct orders and their amount."""
+    return (details.where(F.col("ts_ms").isNotNull())
+            .groupBy(window_key("ts_ms", size_ms, daily), "province_id")
+            .agg(F.count_distinct("order_id").alias("order_count"),
+                 F.sum(_z("split_total_amount")).cast("decimal(38,2)").alias("order_amount")))
+
+
+def name_provinces(sums: DataFrame, provinces: DataFrame, size_ms: int = ONE_SECOND) -> DataFrame:
+    """Label the windows of province sums and attach province names."""
+    j = sums.join(provinces, "province_id", "left").withColumn(
+        "province_name", F.coalesce("province_name", F.lit("")))
+    return labelled(j, size_ms, ["province_id", "province_name", "order_count", "order_amount"])
+
+
 def province_orders(details: DataFrame, provinces: DataFrame, size_ms: int = ONE_SECOND,
                     daily: bool = False) -> DataFrame:
     """Per province and window: order amount, exact distinct orders, province name."""
-    g = (details.where(F.col("ts_ms").isNotNull())
-         .groupBy(window_key("ts_ms", size_ms, daily), "province_id")
-         .agg(F.count_distinct("order_id").alias("order_count"),
-              F.sum(_z("split_total_amount")).cast("decimal(38,2)").alias("order_amount")))
-    j = g.join(provinces, "province_id", "left").withColumn(
-        "province_name", F.coalesce("province_name", F.lit("")))
-    return labelled(j, DAY_MS if daily else size_ms,
-                    ["province_id", "province_name", "order_count", "order_amount"])
+    return name_provinces(province_order_sums(details, size_ms, daily), provinces, DAY_MS if daily else size_ms)
 
 
 def payment_types_daily(payments: DataFrame) -> DataFrame:

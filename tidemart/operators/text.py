@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemart.functions.text import CJK_RUN, LATIN_RUN, half_width_lower
+from tidemart.functions.text import CJK_RUN, FULL_WIDTH, HALF_WIDTH, LATIN_RUN, half_width_lower
 
 WORD_LIST_SUFFIX = ".txt"
 SEGMENT_DICTIONARY = "segment/main.dic"
@@ -96,6 +96,24 @@ def keyword_tokens(pages: DataFrame, dictionary: DataFrame, item_col: str = "ite
     return p.withColumn("token", F.explode(toks)).drop("_n", "_latin", "_cjk", "_cjk_tokens")
 
 
+def _literal(text: str) -> str:
+    """``text`` as a string of SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def register_keyword_split(spark: SparkSession, dictionary: DataFrame, name: str = "split_keywords") -> None:
+    """Make the keyword split callable in SQL text, as a table function: ``FROM t, LATERAL split_keywords(t.phrase)``.
+
+    Gives one row (keyword) per distinct token, by the rules of ``keyword_tokens``.
+    The function lives as long as the session.
+    """
+    spark.udf.register(f"{name}_cjk", _segmenter(spark, _collect_words(dictionary)))
+    plain = f"lower(translate(phrase, {_literal(FULL_WIDTH)}, {_literal(HALF_WIDTH)}))"
+    runs = lambda pattern: f"regexp_extract_all({plain}, {_literal(pattern)}, 0)"
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(phrase STRING) RETURNS TABLE(keyword STRING)
+        RETURN SELECT explode(array_distinct(concat({runs(LATIN_RUN)}, {name}_cjk({runs(CJK_RUN)}))))""")
+
+
 def last_piece(text: Column) -> Column:
     """The last comma-separated piece after stripping trailing commas."""
     return F.element_at(F.split(F.regexp_replace(text, ",+$", ""), ","), -1)

@@ -9,6 +9,7 @@ from tidemart.functions.times import to_timestamp
 from tidemart.functions.values import as_long, md5_key, shard_of
 from tidemart.operators import cdc, dims, rules
 from tidemart.operators.facts import successful_payments
+from tidemart.session import scratch_path
 from tidemart.sources.topics import DB_CHANGES, DIM_CHANGES, RULE_CHANGES, read_topic
 
 
@@ -43,6 +44,26 @@ def dimension_sync(spark: SparkSession, root: str) -> DataFrame:
     return _dimension_rows(spark, root).select("sink_table", "row_key", "cells")
 
 
+def dim_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every dimension row with the time span in which it held, read from the table it is written to."""
+    path = scratch_path(spark, "dim_history")
+    publish_dimension_history(spark, root, path)
+    return read_dimension_history(spark, path)
+
+
+def publish_dimension_history(spark: SparkSession, root: str, out: str) -> None:
+    """Write all versions of the dimension rows, one folder per dimension table; look them up with ``rules.look_up_as_of``."""
+    from tidemart.sources.sinks import write_dimension_tables
+    rule_changes = changes(spark, root, RULE_CHANGES)
+    write_dimension_tables(rules.dimension_history(rule_changes, all_changes(spark, root, rules.source_tables(rule_changes, "dim"))), out)
+
+
+def read_dimension_history(spark: SparkSession, path: str) -> DataFrame:
+    """The written history. The schema is given, so a history without rows can be read too."""
+    schema = "row_key string, valid_from long, valid_to long, cells map<string,string>, sink_table string"
+    return spark.read.schema(schema).parquet(path).select("sink_table", "row_key", "valid_from", "valid_to", "cells")
+
+
 def dim_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count and column set of each dimension table."""
     return rules.dim_row_counts(_dimension_rows(spark, root))

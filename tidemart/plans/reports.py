@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.times import date_text
 from tidemart.functions.values import as_long, as_money, shard_of
+from tidemart.operators import logs
+from tidemart.operators.attribution import last_event_before
 from tidemart.operators.cdc import final_table
 from tidemart.plans import trade, traffic, traffic_logs
 from tidemart.plans.changes import changes
@@ -86,3 +88,15 @@ def daily_action_funnel(spark: SparkSession, root: str) -> DataFrame:
     people = reduce(DataFrame.unionByName, steps).where("cur_date is not null and who is not null").distinct()
     return people.groupBy("cur_date").agg(*[F.count_if(F.col("step") == s).alias(f"{s}_count")
                                             for s in ("home", "good_detail", "cart", "order", "payment")])
+
+
+def order_channel_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and their amount per day and app channel, each credited to its user's last visit before it."""
+    amount = F.coalesce("split_total_amount", F.lit(0))
+    orders = trade.order_detail_facts(spark, root).groupBy("order_id").agg(
+        F.max(F.col("user_id").cast("string")).alias("uid"), F.min("ts_ms").alias("order_ms"), F.sum(amount).alias("amount"))
+    visits = logs.records(traffic_logs.app_logs(spark, root)).select(
+        F.col("common.uid").alias("uid"), "ts", "log_id", F.col("common.ch").alias("ch"))
+    credited = last_event_before(orders, visits, "uid", "order_ms", "ts", "log_id", ["ch"])
+    return credited.groupBy(date_text("order_ms").alias("cur_date"), "ch").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("amount").cast("decimal(38,2)").alias("order_amount"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.operators import dedup, dims, facts, text
+from tidemart.operators.cdc import final_table
 from tidemart.plans.changes import changes
 from tidemart.sources import sinks
 from tidemart.sources.topics import DB_CHANGES, DIM_CHANGES, LEXICON_FILES, read_table
@@ -87,3 +88,18 @@ def publish_blacklist_feed(spark: SparkSession, root: str, out: str, store: str)
     g = g.checkpoint()
     sinks.write_topic(g, f"{out}/blacklist_feed")
     sinks.write_serving(g, store, ["order_id", "ts_ms"], partition_col="ds")
+
+
+KEYWORDS_BY_RATING = """
+SELECT r.appraise, k.keyword, count(*) AS review_count
+FROM {reviews} r, LATERAL split_keywords(r.comment_txt) k
+GROUP BY r.appraise, k.keyword
+"""
+
+
+def review_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Keywords of the reviews at each rating, with the number of reviews using them; edited reviews count as they are now."""
+    text.register_keyword_split(spark, text.dictionary_words(read_table(spark, root, LEXICON_FILES)))
+    live = final_table(changes(spark, root, DB_CHANGES, ["comment_info"]), "comment_info")
+    reviews = live.select(F.col("row")["appraise"].alias("appraise"), F.col("row")["comment_txt"].alias("comment_txt"))
+    return spark.sql(KEYWORDS_BY_RATING, reviews=reviews)

@@ -10,9 +10,10 @@ from pyspark.sql import types as T
 
 from tidemart.operators import rules
 from tidemart.plans import trade, traffic
-from tidemart.plans.changes import dimension_sync
-from tidemart.session import scratch_path
+from tidemart.plans.changes import all_changes, changes, dimension_sync
+from tidemart.session import scratch_path, shared_dir
 from tidemart.sources import sinks
+from tidemart.sources.topics import RULE_CHANGES
 
 DIMENSION_SCHEMA = T.StructType([T.StructField("row_key", T.StringType()),
                                  T.StructField("cells", T.MapType(T.StringType(), T.StringType()))])
@@ -96,5 +97,41 @@ def sync_dimension_catalog(rule_changes: DataFrame, changes: DataFrame, database
     return spark.createDataFrame(listed, "table_name string, row_count long")
 
 
+def replay_table_rules(rule_changes: DataFrame, changes: DataFrame, database: str) -> DataFrame:
+    """Let a catalog database follow the dimension rules change by change; returns one row per table generation.
+
+    A new rule creates its table with the rows from the whole change log, an edited
+    one drops and refills it, a removed one drops it with its data. In the end the
+    database has the tables of the rules in force. ``row_count`` is that of a
+    generation's end. Rules are few, so the driver walks through their changes;
+    the rows of all generations come from one pass over the change log.
+    """
+    spark = rule_changes.sparkSession
+    shared_dir(spark)
+    generations = rules.table_generations(rule_changes).checkpoint()
+    rows = rules.generation_rows(generations, changes).checkpoint()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    steps = [(g.created_ms, g.rule_seq, g, True) for g in generations.collect()]
+    steps += [(g.ended_ms, g.rule_seq, g, False) for _, _, g, _ in steps if g.ended_ms is not None]
+    # At one time a table's end comes before its next beginning.
+    for _, number, g, begins in sorted(steps, key=lambda s: (s[0], s[1], s[3])):
+        table = f"{_quoted(database)}.{_quoted(g.sink_table)}"
+        if begins:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+            rows.where(F.col("rule_seq") == number).select("row_key", "cells").write.saveAsTable(table)
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+    counts = rows.groupBy("rule_seq").agg(F.count("*").alias("row_count"))
+    return generations.join(counts, "rule_seq", "left").select(
+        "rule_seq", "source_table", "sink_table", F.split("sink_columns", ",").alias("columns"), "created_ms", "ended_ms",
+        F.coalesce("row_count", F.lit(0)).alias("row_count"))
+
+
+def dim_table_generations(spark: SparkSession, root: str) -> DataFrame:
+    """Every generation of the catalog's dimension tables, after replaying the rule changes in a database of their own."""
+    rule_changes = changes(spark, root, RULE_CHANGES)
+    return replay_table_rules(rule_changes, all_changes(spark, root, rules.source_tables(rule_changes, "dim")), f"dim_{uuid.uuid4().hex[:8]}")
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

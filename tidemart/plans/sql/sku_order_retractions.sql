@@ -1,59 +1,28 @@
+-- Signed corrections: every header change repeats the order's lines; all but the last repeat are taken back.
 WITH topic AS (
-    SELECT 'db' AS src, value, min(seq) AS seq FROM db_changes WHERE value IS NOT NULL GROUP BY value
-    UNION ALL
-    SELECT 'dim' AS src, value, min(seq) AS seq FROM dim_changes WHERE value IS NOT NULL GROUP BY value
+    SELECT value, min(seq) AS seq FROM db_changes WHERE value IS NOT NULL GROUP BY value
 ), ev AS (
-    SELECT src, seq, CASE WHEN json_valid(value) AND ltrim(value) LIKE '{%' AND rtrim(value) LIKE '%}'
-                          THEN value::JSON END AS j
+    SELECT seq, CASE WHEN json_valid(value) AND ltrim(value) LIKE '{%' AND rtrim(value) LIKE '%}' THEN value::JSON END AS j
     FROM topic
 ), ch AS (
-    SELECT src, seq, j->>'$.source.table' AS table_name, j->>'$.op' AS op,
-           TRY_CAST(j->>'$.ts_ms' AS BIGINT) AS ts_ms,
-           CASE WHEN json_type(j->'$.before') = 'OBJECT' THEN CAST(j->'$.before' AS MAP(VARCHAR, VARCHAR)) END AS before,
+    SELECT seq, j->>'$.source.table' AS table_name, j->>'$.op' AS op, TRY_CAST(j->>'$.ts_ms' AS BIGINT) AS ts_ms,
            CASE WHEN json_type(j->'$.after') = 'OBJECT' THEN CAST(j->'$.after' AS MAP(VARCHAR, VARCHAR)) END AS after
     FROM ev
     WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND j->>'$.op' IN ('r', 'c', 'u', 'd')
-), dic AS (
-    SELECT dic_code, dic_name FROM (
-        SELECT CASE WHEN op = 'd' THEN before['dic_code'] ELSE after['dic_code'] END AS dic_code, op,
-               after['dic_name'] AS dic_name,
-               row_number() OVER (PARTITION BY CASE WHEN op = 'd' THEN before['dic_code'] ELSE after['dic_code'] END
-                                  ORDER BY ts_ms DESC, seq DESC) AS rn
-        FROM ch WHERE src = 'dim' AND table_name = 'base_dic')
-    WHERE rn = 1 AND op <> 'd' AND dic_code IS NOT NULL
-), ins AS (
-    SELECT *, row_number() OVER (PARTITION BY table_name, TRY_CAST(after[CASE WHEN table_name IN ('order_detail_activity', 'order_detail_coupon') THEN 'order_detail_id' ELSE 'id' END] AS BIGINT)
-                                 ORDER BY ts_ms DESC, seq DESC) AS rn
-    FROM ch WHERE src = 'db' AND op = 'c'
-      AND table_name IN ('order_detail', 'order_info', 'order_detail_activity', 'order_detail_coupon')
 ), det AS (
-    SELECT TRY_CAST(od.after['id'] AS BIGINT) AS id, TRY_CAST(od.after['order_id'] AS BIGINT) AS order_id,
-           TRY_CAST(oi.after['user_id'] AS BIGINT) AS user_id, TRY_CAST(od.after['sku_id'] AS BIGINT) AS sku_id,
-           od.after['sku_name'] AS sku_name, TRY_CAST(oi.after['province_id'] AS BIGINT) AS province_id,
-           TRY_CAST(oa.after['activity_id'] AS BIGINT) AS activity_id,
-           TRY_CAST(oa.after['activity_rule_id'] AS BIGINT) AS activity_rule_id,
-           TRY_CAST(oc.after['coupon_id'] AS BIGINT) AS coupon_id,
-           TRY_CAST(od.after['sku_num'] AS INTEGER) AS sku_num,
-           CAST(TRY_CAST(od.after['sku_num'] AS DECIMAL(16,2)) * TRY_CAST(od.after['order_price'] AS DECIMAL(16,2)) AS DECIMAL(16,4)) AS split_original_amount,
-           TRY_CAST(od.after['split_activity_amount'] AS DECIMAL(16,2)) AS split_activity_amount,
-           TRY_CAST(od.after['split_coupon_amount'] AS DECIMAL(16,2)) AS split_coupon_amount,
-           TRY_CAST(od.after['split_total_amount'] AS DECIMAL(16,2)) AS split_total_amount,
-           od.ts_ms
-    FROM (SELECT * FROM ins WHERE table_name = 'order_detail' AND rn = 1) od
-    JOIN (SELECT * FROM ins WHERE table_name = 'order_info' AND rn = 1) oi
-      ON TRY_CAST(oi.after['id'] AS BIGINT) = TRY_CAST(od.after['order_id'] AS BIGINT)
-    LEFT JOIN (SELECT * FROM ins WHERE table_name = 'order_detail_activity' AND rn = 1) oa
-      ON TRY_CAST(oa.after['order_detail_id'] AS BIGINT) = TRY_CAST(od.after['id'] AS BIGINT)
-    LEFT JOIN (SELECT * FROM ins WHERE table_name = 'order_detail_coupon' AND rn = 1) oc
-      ON TRY_CAST(oc.after['order_detail_id'] AS BIGINT) = TRY_CAST(od.after['id'] AS BIGINT)
-    WHERE TRY_CAST(od.after['id'] AS BIGINT) IS NOT NULL
-)
--- Signed corrections: each header change after the first retracts the previous version.
-, hdr AS (
+    SELECT TRY_CAST(after['id'] AS BIGINT) AS id, TRY_CAST(after['order_id'] AS BIGINT) AS order_id,
+           TRY_CAST(after['sku_id'] AS BIGINT) AS sku_id, ts_ms,
+           CAST(TRY_CAST(after['sku_num'] AS DECIMAL(16,2)) * TRY_CAST(after['order_price'] AS DECIMAL(16,2)) AS DECIMAL(16,4)) AS split_original_amount,
+           TRY_CAST(after['split_activity_amount'] AS DECIMAL(16,2)) AS split_activity_amount,
+           TRY_CAST(after['split_coupon_amount'] AS DECIMAL(16,2)) AS split_coupon_amount,
+           TRY_CAST(after['split_total_amount'] AS DECIMAL(16,2)) AS split_total_amount
+    FROM ch WHERE table_name = 'order_detail' AND op = 'c' AND TRY_CAST(after['id'] AS BIGINT) IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY TRY_CAST(after['id'] AS BIGINT) ORDER BY ts_ms DESC, seq DESC) = 1
+), hdr AS (
     SELECT TRY_CAST(after['id'] AS BIGINT) AS order_id, ts_ms AS h_ts, seq AS h_seq
-    FROM ch WHERE src = 'db' AND table_name = 'order_info' AND op <> 'd'
+    FROM ch WHERE table_name = 'order_info' AND op <> 'd'
 ), v AS (
-    SELECT d.*, h.h_ts, row_number() OVER (PARTITION BY d.id ORDER BY h.h_ts, h.h_seq) AS version,
+    SELECT d.*, row_number() OVER (PARTITION BY d.id ORDER BY h.h_ts, h.h_seq) AS version,
            count(*) OVER (PARTITION BY d.id) AS n
     FROM det d JOIN hdr h ON d.order_id = h.order_id
 ), s AS (
@@ -61,7 +30,7 @@ WITH topic AS (
     UNION ALL
     SELECT v.*, -1 AS sign FROM v WHERE version < n
 )
-SELECT id, CAST(version AS INTEGER) AS version, sign, sku_id, h_ts AS ts_ms,
+SELECT id, CAST(version AS INTEGER) AS version, sign, sku_id, ts_ms,
        CAST(split_original_amount * sign AS DECIMAL(16,4)) AS split_original_amount,
        CAST(split_activity_amount * sign AS DECIMAL(16,2)) AS split_activity_amount,
        CAST(split_coupon_amount * sign AS DECIMAL(16,2)) AS split_coupon_amount,

@@ -101,8 +101,7 @@ def order_detail_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 def sku_order_retractions(spark: SparkSession, root: str) -> DataFrame:
     """Signed correction rows for order lines repeated by header changes."""
-    ch = changes(spark, root, DB_CHANGES, DETAIL_TABLES)
-    return facts.order_line_retractions(ch, facts.order_details(ch))
+    return facts.order_line_retractions(changes(spark, root, DB_CHANGES, ["order_detail", "order_info"]))
 
 
 def sku_order_window(spark: SparkSession, root: str) -> DataFrame:

@@ -96,6 +96,47 @@ def read_serving(spark: SparkSession, path: str, columns: list[str] | None = Non
     return t.select(*columns) if columns else t
 
 
+def merge_differences(differences: DataFrame, path: str, keys: list[str], measures: list[str], batch_id: int,
+                      partition_col: str = "day") -> None:
+    """Add signed differences to the totals of a serving table, replay-safe.
+
+    Each row of the table remembers the last batch it took in, so a batch that is
+    merged again, also after a stop half-way, changes nothing. Nulls in ``keys``
+    are values of their own. Only the partitions that the batch touches are
+    rewritten. Rows whose totals fell to zero stay as zeros; ``read_totals`` leaves them out.
+    """
+    spark = differences.sparkSession
+    part = F.col(partition_col)
+    new = differences.groupBy(partition_col, *keys).agg(*[F.sum(m).alias(f"_d_{m}") for m in measures])
+    new = new.select(partition_col, *keys, F.lit(True).alias("_new"), F.lit(batch_id).cast("long").alias("_batch"),
+                     *[F.col(f"_d_{m}").cast(differences.schema[m].dataType).alias(m) for m in measures])
+    if not _exists(spark, path):
+        merged = new.drop("_new")
+    else:
+        touched = [r[0] for r in new.select(partition_col).distinct().collect()]
+        # The schema is given, as Spark would guess the type of partition values.
+        old = spark.read.schema(new.drop("_new").schema).parquet(path).where(part.isin(touched)).withColumn("_new", F.lit(False))
+        taken = F.coalesce(F.max(F.when(~F.col("_new"), F.col("_batch"))) >= batch_id, F.lit(False))
+        total = lambda m: (F.coalesce(F.sum(F.when(~F.col("_new"), F.col(m))), F.lit(0))
+                           + F.when(taken, 0).otherwise(F.coalesce(F.sum(F.when(F.col("_new"), F.col(m))), F.lit(0))))
+        merged = old.select(*new.columns).unionByName(new).groupBy(partition_col, *keys).agg(
+            F.max("_batch").alias("_batch"), *[total(m).cast(differences.schema[m].dataType).alias(m) for m in measures])
+        # Cut the lineage to the files about to be replaced.
+        merged = merged.checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+
+
+def read_totals(spark: SparkSession, path: str, schema: str, counts: list[str]) -> DataFrame:
+    """The rows of a table of totals in which any of ``counts`` is above zero.
+
+    The columns are named by ``schema``, so that a table without rows can be read.
+    """
+    some = F.lit(False)
+    for c in counts:
+        some = some | (F.col(c) > 0)
+    return spark.read.schema(schema).parquet(path).where(some)
+
+
 def _latest_batch_window(keys: list[str]):
     from pyspark.sql import Window
     return Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
