@@ -87,9 +87,9 @@ class Model:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.to[at], 0)
 
-    def forward(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, list]:
+    def forward(self, words: list[str], keep: bool = False) -> tuple[np.ndarray, np.ndarray, list]:
         """Sums over all segmentations of every prefix, rescaled per character to
-        stay in range; the words' lengths; and the pieces met: (start, end, words, nodes)."""
+        stay in range; the words' lengths; and, if asked to ``keep`` them, the pieces met: (start, end, words, nodes)."""
         width = max(map(len, words))
         points = np.array(words, dtype=f"<U{width}").view(np.uint32).reshape(len(words), width)
         letters = np.ascontiguousarray(self.codes[np.minimum(points, len(self.codes) - 1)].T)
@@ -107,7 +107,8 @@ class Model:
                     break
                 at, node = at[alive], node[alive]
                 alpha[end, at] += alpha[start, at] * (self.probabilities[node] * SCALE ** (end - start))
-                met.append((start, end, at, node))
+                if keep:
+                    met.append((start, end, at, node))
         return alpha, lengths, met
 
     def score(self, whole: list[str]) -> np.ndarray:
@@ -124,7 +125,7 @@ class Model:
 
     def expected(self, words: list[str], weights: np.ndarray) -> np.ndarray:
         """Expected uses of each piece over all segmentations of the weighted words."""
-        alpha, lengths, met = self.forward(words)
+        alpha, lengths, met = self.forward(words, keep=True)
         rows = np.arange(len(words))
         beta = np.zeros_like(alpha)
         beta[lengths, rows] = weights[:, None] / alpha[lengths, rows]
@@ -235,5 +236,6 @@ def identify(df: DataFrame, model: Model | None, text: str = "text") -> DataFram
                 sure[start + some] = (odds.max(axis=1) / odds.sum(axis=1))
             yield pd.DataFrame({"lang_pred": names[best], "score": sure})
 
-    guess: Column = F.pandas_udf(predict, "lang_pred string, score double")(F.col(text))
+    # Called nondeterministic so that Spark doesn't predict anew for each use of the result.
+    guess: Column = F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()(F.col(text))
     return df.withColumn("_guess", guess).select(*[df[c] for c in df.columns], "_guess.lang_pred", "_guess.score")

@@ -173,7 +173,8 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text"
     and only what their links connect leaves a block.
     """
     texts = df.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    signed = F.pandas_udf(_signed, "digest long, bands array<long>, sketch binary")("text")
+    # Called nondeterministic so that Spark signs each text once, not once for each field it reads.
+    signed = F.pandas_udf(_signed, "digest long, bands array<long>, sketch binary").asNondeterministic()("text")
     rows = staged(texts.select("id", signed.alias("signed")).groupBy("id").agg(F.min("signed").alias("signed"))
                   .select("id", "signed.*"), "signatures")
     firsts = staged(rows.where("digest is not null").groupBy("digest").agg(
