@@ -47,6 +47,14 @@ def test_language_held_out_accuracy_and_odd_rows(spark):
     assert {r.lang_pred for r in language.identify(df, None).collect()} == {"und"}
 
 
+def test_each_text_is_worked_on_once(spark):
+    df = spark.createDataFrame([(1, "some text", None, "web", 0)], DOCS)
+    steps = lambda frame: frame._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
+    model = language.Model.uniform(["x"], ["ab"])
+    found = language.identify(df, model).where("lang_pred <> 'und'").withColumn("lang", F.coalesce("lang", "lang_pred"))
+    assert steps(found) == 1
+
+
 def test_forward_sums_all_segmentations():
     model = language.Model.uniform(["x"], ["ab", "▁a", "bc", "▁ab"])
     p = model.probabilities.max()
@@ -97,6 +105,22 @@ def test_marked_parts_end_where_their_end_tag_is_omitted(spark):
     assert found == dict.fromkeys(range(len(pages)), "One\n\ntwo\n\nthree")
 
 
+def test_the_main_article_may_stand_in_a_marked_element(spark):
+    article = "<article><p>One is the first part<p>two is the second<p>three is the last</article>"
+    pages = [f"<body><form><nav>Menu of all pages</nav>{article}<footer>No one</footer></form>",
+             f"<div class='layout has-sidebar'>{article}<div class='sidebar'><article>Another one</article></div></div>",
+             f"<!-- <style> -->{article}", f"<!-- <article> --><script>'<!--'</script>{article}",
+             article.replace("</article>", "<article class='comment'>I was here before you all</article></article>"),
+             f"{article}<article class='comment'>I was here before you all</article><article class='related'>Read on</article>",
+             article.replace("<article>", "<article class='post with-comments'>") + "<section class='comments'><article>First!</article></section>",
+             f"<aside><article>A teaser</article></aside>{article}"]
+    df = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    found = {r.page_id: r.text for r in extraction.extract(df, extraction.fit(df)).collect()}
+    assert found == dict.fromkeys(range(len(pages)), "One is the first part\n\ntwo is the second\n\nthree is the last")
+    teasers = "<p>One<p>two is without an article element<aside><article>A teaser</article></aside>"
+    assert "teaser" not in extraction.main_text(teasers, extraction.fit(df))
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(60, 8))
@@ -114,6 +138,19 @@ def test_embedding_links_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in (900, 901, 902, 903))
 
 
+def test_embedding_links_in_cut_cells(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 40)
+    rng = np.random.default_rng(3)
+    vectors = np.vstack([rng.normal(size=(100, 6)), np.ones(6) + rng.normal(size=(150, 6)) * 0.3])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    wanted = dict(enumerate((unit @ unit.T >= 0.9).sum(axis=1) - 1))
+    assert {r.vec_id: r.n_links for r in embeddings.near_duplicate_vectors(df).collect()} == wanted
+    monkeypatch.setattr(embeddings, "ONE_CELL", 100)
+    monkeypatch.setattr(embeddings, "CELL_ROWS", 30)
+    assert {r.vec_id: r.n_links for r in embeddings.near_duplicate_vectors(df, visits=None).collect()} == wanted
+
+
 def test_embedding_links_of_a_large_table_are_complete(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(3000, 16))
@@ -124,10 +161,13 @@ def test_embedding_links_of_a_large_table_are_complete(spark):
     near = rng.uniform(0.9, 0.91, (3000, 1))
     vectors = np.vstack([base, near * base + np.sqrt(1 - near ** 2) * aim / np.linalg.norm(aim, axis=1, keepdims=True)])
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
-    found = {r.vec_id: r.n_links for r in embeddings.near_duplicate_vectors(df).collect()}
+    found = {r.vec_id: r.n_links for r in embeddings.near_duplicate_vectors(df, visits=None).collect()}
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     wanted = (unit @ unit.T >= 0.9).sum(axis=1) - 1
     assert sum(wanted) >= 6000 and found == dict(enumerate(wanted))
+    # With eight of the 75 cells a vector no link counts twice, and hardly any is missed.
+    found = [r.n_links for r in embeddings.near_duplicate_vectors(df).orderBy("vec_id").collect()]
+    assert (found <= wanted).all() and sum(found) >= 0.99 * sum(wanted)
 
 
 def test_mix_meets_targets(spark):
