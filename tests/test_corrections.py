@@ -8,7 +8,7 @@ from tests.builders import DAY0_MS, change, change_topic, log, log_topic
 from tidemart.functions.times import DAY_MS
 from tidemart.operators import cdc, facts, logs, summaries
 from tidemart.session import scratch_path
-from tidemart.sources.sinks import merge_differences, read_totals
+from tidemart.sources.sinks import merge_differences, merge_partial_update, read_lake, read_serving, read_totals, write_serving
 from tidemart.streaming import corrections
 
 
@@ -84,3 +84,16 @@ def test_differences_merged_again_change_nothing(spark):
         assert read() == {(1, "b"): 2, (1, None): 2, (2, "a"): 5}
     merge(2, (1, "a", 1))
     assert read() == {(1, "a"): 1, (1, "b"): 2, (1, None): 2, (2, "a"): 5}
+
+
+def test_rows_without_a_date_survive_later_loads(spark):
+    rows = lambda *r: spark.createDataFrame(r, "cur_date string, k string, n long")
+    path = scratch_path(spark, "serving")
+    write_serving(rows((None, "a", 1), ("2025-03-03", "a", 1)), path, ["cur_date", "k"], 0)
+    write_serving(rows((None, "b", 2)), path, ["cur_date", "k"], 1)
+    assert {(r.cur_date, r.k): r.n for r in read_serving(spark, path).collect()} == {(None, "a"): 1, (None, "b"): 2, ("2025-03-03", "a"): 1}
+    carts = lambda *r: spark.createDataFrame(r, "id long, ds string, ts_ms long, seq long, n long")
+    lake = scratch_path(spark, "lake")
+    merge_partial_update(spark, carts((1, None, 1, 1, 5)), lake, ["id", "ds"], ["n"])
+    merge_partial_update(spark, carts((2, None, 1, 2, 6)), lake, ["id", "ds"], ["n"])
+    assert {r.id: r.n for r in read_lake(spark, lake, ["id", "n"]).collect()} == {1: 5, 2: 6}

@@ -88,3 +88,9 @@ def test_day_buckets_read_seconds_and_millis(spark):
                               '{"ts": "1700000000000"}'])
     got = {r.day: r.row_count for r in logs.day_partition_counts(topic).collect()}
     assert got == {"20231115": 2, "error_bucket": 2}
+
+
+def test_every_numeric_time_has_a_day(spark):
+    lines = ['{"ts": 1e15}', '{"ts": 9e15}', '{"ts": -1}', '{"ts": 1e17}', '{"ts": "x"}']
+    got = {r.day: r.row_count for r in logs.day_partition_counts(log_topic(spark, lines)).collect()}
+    assert got.pop("error_bucket") == 2 and got.pop("19700101") == 1 and len(got) == 2 and all(d.strip("+").isdigit() for d in got)

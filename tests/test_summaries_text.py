@@ -1,6 +1,7 @@
 """Windows, first-of-day state, retractions, text screening and dedup."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -85,3 +86,18 @@ def test_contained_words_found_in_a_long_list(spark):
     reviews = spark.createDataFrame([("a word1999 and word0003", "", ""), ("clean", "", "")], "msg string, violation_grade string, violation_msg string")
     got = {r.msg: (r.violation_grade, r.violation_msg) for r in text.flag_contains(reviews, lexicon).collect()}
     assert got == {"a word1999 and word0003": ("P1", "word1999, word, word0003"), "clean": ("", "")}
+
+
+def test_contained_words_equal_a_plain_scan(spark):
+    """50,000 made-up words, many inside each other."""
+    rng = random.Random(1)
+    word = lambda: "".join(rng.choices("abcé😀", k=rng.randint(3, 12)))
+    words = {word() for _ in range(75_000)}
+    texts = [word() + word() + " " + word() for _ in range(30)] + ["", "zzz", None]
+    lexicon = spark.createDataFrame([(w,) for w in words], "word string")
+    reviews = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], "id long, msg string, violation_grade string").withColumn("violation_msg", F.lit(""))
+    got = {r.id: r.violation_msg for r in text.flag_contains(reviews, lexicon).collect()}
+    assert len(words) >= 50_000
+    for i, t in enumerate(texts):
+        found = sorted((w for w in words if t and w in t), key=lambda w: (t.index(w), -len(w)))
+        assert got[i] == ", ".join(found)

@@ -179,6 +179,8 @@ def page_rows(topic: DataFrame, repair: bool = True) -> DataFrame:
 
 DAY_SCHEMA = T.StructType([T.StructField("ts", T.DoubleType()), T.StructField("_corrupt", S)])
 ERROR_BUCKET = "error_bucket"
+# Times reach this many ms from 1970, some 290,000 years.
+TIMES_END_MS = 9.2e15
 
 
 def day_bucket(value: Column, tz_fmt: str = "yyyyMMdd") -> Column:
@@ -187,7 +189,7 @@ def day_bucket(value: Column, tz_fmt: str = "yyyyMMdd") -> Column:
     ts = j["ts"]
     ms = F.when(ts < F.lit(1e10), ts * 1000).otherwise(ts)
     ok = j.isNotNull() & j["_corrupt"].isNull() & json_object_text(value) & ts.isNotNull()
-    ok = ok & ~F.isnan(ts) & (F.abs(ms) < F.lit(1e15))
+    ok = ok & ~F.isnan(ts) & (F.abs(ms) < F.lit(TIMES_END_MS))
     return F.when(ok, date_text(F.floor(ms).cast("bigint"), tz_fmt)).otherwise(F.lit(ERROR_BUCKET))
 
 

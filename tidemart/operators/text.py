@@ -7,6 +7,10 @@ the driver, and travel to executors as broadcast variables.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import ahocorasick
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,7 +57,6 @@ def _segmenter(spark: SparkSession, words: list[str]):
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def segment(runs):
-        import pandas as pd
         vocab, longest = bc.value
         out = []
         for rs in runs:
@@ -131,22 +134,44 @@ def flag_exact(reviews: DataFrame, lexicon: DataFrame, text_col: str = "msg") ->
             .drop("_last", "_hit"))
 
 
-def _contained_words(text: Column, words: list[str]) -> Column:
-    lex = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-    found = F.filter(lex, lambda w: F.instr(text, w) > 0)
-    ranked = F.array_sort(F.transform(found, lambda w: F.struct(
-        F.instr(text, w).alias("p"), (-F.length(w)).alias("l"), w.alias("w"))))
-    return F.array_join(F.transform(ranked, lambda s: s["w"]), ", ")
+def _word_finder(spark: SparkSession, words: list[str]):
+    """A function that lists the words a text contains, by first position (ties: longer first), parted by commas.
+
+    The words form one automaton, so a text is read once however many they are. It is
+    built once in each Python worker.
+    """
+    listed = spark.sparkContext.broadcast(words)
+
+    @F.pandas_udf("string")
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        automaton = ahocorasick.Automaton()
+        for word in listed.value:
+            automaton.add_word(word, word)
+        automaton.make_automaton()
+
+        def words_in(text: str | None) -> str | None:
+            if text is None or not listed.value:
+                return text and ""
+            first: dict[str, int] = {}
+            for end, word in automaton.iter(text):
+                first.setdefault(word, end + 1 - len(word))
+            return ", ".join(sorted(first, key=lambda w: (first[w], -len(w))))
+
+        for batch in batches:
+            yield batch.map(words_in, na_action="ignore")
+
+    return find
 
 
 def flag_contains(reviews: DataFrame, lexicon: DataFrame, text_col: str = "msg") -> DataFrame:
     """For rows not graded yet, ``P1`` when lexicon words occur anywhere (case-sensitive),
-    listing them once each by first position (ties: longer first)."""
-    words = _collect_words(lexicon)
-    text = F.col(text_col)
-    found = _contained_words(text, words)
+    listing them once each by first position (ties: longer first).
+
+    Word lists may have hundreds of thousands of words; every task gets them all.
+    """
+    find = _word_finder(reviews.sparkSession, _collect_words(lexicon))
     todo = F.col("violation_grade") == ""
-    r = reviews.withColumn("_found", F.when(todo, found))
+    r = reviews.withColumn("_found", find(F.when(todo, F.col(text_col))))
     r = r.withColumn("_hit", todo & F.col("_found").isNotNull() & (F.col("_found") != ""))
     return (r.withColumn("violation_grade", F.when(F.col("_hit"), F.lit(GRADE_CONTAINS)).otherwise(F.col("violation_grade")))
             .withColumn("violation_msg", F.when(F.col("_hit"), F.col("_found")).otherwise(F.col("violation_msg")))

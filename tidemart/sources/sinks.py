@@ -7,7 +7,7 @@ a replayed micro-batch leaves the target as one clean run would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.operators.logs import day_bucket
@@ -55,6 +55,13 @@ def write_day_partitioned(lines: DataFrame, path: str, load: str, value_col: str
      .partitionBy("day", "load").text(path))
 
 
+def _one_of(partition_col: str, rows: DataFrame) -> Column:
+    """True in the partitions that ``rows`` touch, the one of null values included. Their names are fetched, for pruning."""
+    touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
+    named = F.col(partition_col).isin([t for t in touched if t is not None])
+    return named | F.col(partition_col).isNull() if None in touched else named
+
+
 def write_serving(df: DataFrame, path: str, keys: list[str], batch_id: int | None = None,
                   partition_col: str | None = "cur_date") -> None:
     """Load summary rows into a serving table keyed by ``keys``, in snake_case, replay-safe.
@@ -73,8 +80,7 @@ def write_serving(df: DataFrame, path: str, keys: list[str], batch_id: int | Non
         old = spark.read.parquet(path)
         if part:
             old = old.withColumn(part, F.col(part).cast("string"))
-            touched = [r[0] for r in new.select(part).distinct().collect()]
-            old = old.where(F.col(part).isin(touched))
+            old = old.where(_one_of(part, new))
         merged = (old.select(*new.columns).unionByName(new)
                   .withColumn("_rn", F.row_number().over(_latest_batch_window(keys)))
                   .where("_rn = 1").drop("_rn"))
@@ -106,16 +112,14 @@ def merge_differences(differences: DataFrame, path: str, keys: list[str], measur
     rewritten. Rows whose totals fell to zero stay as zeros; ``read_totals`` leaves them out.
     """
     spark = differences.sparkSession
-    part = F.col(partition_col)
     new = differences.groupBy(partition_col, *keys).agg(*[F.sum(m).alias(f"_d_{m}") for m in measures])
     new = new.select(partition_col, *keys, F.lit(True).alias("_new"), F.lit(batch_id).cast("long").alias("_batch"),
                      *[F.col(f"_d_{m}").cast(differences.schema[m].dataType).alias(m) for m in measures])
     if not _exists(spark, path):
         merged = new.drop("_new")
     else:
-        touched = [r[0] for r in new.select(partition_col).distinct().collect()]
         # The schema is given, as Spark would guess the type of partition values.
-        old = spark.read.schema(new.drop("_new").schema).parquet(path).where(part.isin(touched)).withColumn("_new", F.lit(False))
+        old = spark.read.schema(new.drop("_new").schema).parquet(path).where(_one_of(partition_col, new)).withColumn("_new", F.lit(False))
         taken = F.coalesce(F.max(F.when(~F.col("_new"), F.col("_batch"))) >= batch_id, F.lit(False))
         total = lambda m: (F.coalesce(F.sum(F.when(~F.col("_new"), F.col(m))), F.lit(0))
                            + F.when(taken, 0).otherwise(F.coalesce(F.sum(F.when(F.col("_new"), F.col(m))), F.lit(0))))
@@ -172,9 +176,8 @@ def merge_partial_update(spark: SparkSession, updates: DataFrame, path: str, key
                          *[F.col(c) for c in cols],
                          *[F.when(F.col(c).isNotNull(), order).alias(f"_v_{c}") for c in cols])
     if _exists(spark, path):
-        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
         old = (spark.read.parquet(path).withColumn(partition_col, F.col(partition_col).cast("string"))
-               .where(F.col(partition_col).isin(touched)))
+               .where(_one_of(partition_col, updates)))
         new = new.unionByName(old.select(*new.columns))
     aggs = [F.max("_v").alias("_v")]
     for c in cols:
