@@ -97,3 +97,15 @@ def test_rows_without_a_date_survive_later_loads(spark):
     merge_partial_update(spark, carts((1, None, 1, 1, 5)), lake, ["id", "ds"], ["n"])
     merge_partial_update(spark, carts((2, None, 1, 2, 6)), lake, ["id", "ds"], ["n"])
     assert {r.id: r.n for r in read_lake(spark, lake, ["id", "n"]).collect()} == {1: 5, 2: 6}
+
+
+def test_lines_are_published_early_and_corrected(spark):
+    line = change("order_detail", "c", DAY0_MS, after={"id": 1, "order_id": 5, "sku_id": 2, "sku_num": 1, "order_price": 10})
+    order = change("order_info", "c", DAY0_MS, after={"id": 5, "user_id": 7})
+    coupon = change("order_detail_coupon", "c", DAY0_MS, after={"id": 3, "order_id": 5, "order_detail_id": 1, "coupon_id": 4})
+    folder, out, checkpoint = (scratch_path(spark, n) for n in ("topic", "out", "checkpoint"))
+    for i, (message, want) in enumerate([(order, []), (line, [(1, 7, None)]), (coupon, [(1, 7, 4)]), (line, [(1, 7, 4)])]):
+        batch = change_topic(spark, [message], i + 1)
+        batch.coalesce(1).write.mode("append").parquet(folder)
+        corrections.order_detail_stream(spark.readStream.schema(batch.schema).parquet(folder), out, checkpoint).awaitTermination()
+        assert [(r.id, r.user_id, r.coupon_id) for r in corrections.read_order_details(spark, out).collect()] == want

@@ -4,14 +4,15 @@ import json
 import os
 import random
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import DAY0_MS, change, change_topic
-from tidemart.operators import cdc, rules, text
+from tidemart.operators import cdc, logs, rules, text
 from tidemart.operators.attribution import last_event_before
-from tidemart.plans import changes, reports, reviews, serving, trade, traffic
+from tidemart.plans import changes, reports, reviews, serving, trade, traffic, traffic_logs
 
 
 def _rule(op: str, ts: int, columns: str, source: str = "base_x", sink: str = "dim_x") -> str:
@@ -108,3 +109,37 @@ def test_sql_split_gives_the_search_tokens(spark, sf001):
     odd = spark.createDataFrame([(None,), ("",), ("😀 !",), ("It's \\\\ＡＢ ab",)], "t string")
     assert sorted(r.keyword for r in spark.sql("SELECT keyword FROM {odd}, LATERAL split_keywords(t)", odd=odd).collect()) == ["ab", "it", "s"]
     assert reviews.review_keywords(spark, sf001).where("review_count > 1").count() > 0
+
+
+def test_lines_have_the_names_of_their_time(spark, sf001):
+    """Each line against all earlier changes of its product, province and customer."""
+    versions = defaultdict(list)
+    for r in changes.all_changes(spark, sf001, ["sku_info", "base_province", "user_info"]).collect():
+        image = r.before if r.op == "d" else r.after
+        versions[r.table_name, image and image.get("id")].append((r.ts_ms, r.seq, None if r.op == "d" else r.after))
+
+    def then(table: str, key, ts: int, field: str):
+        before = [v for v in versions[table, key and str(key)] if v[0] <= ts] if key is not None else []
+        return (max(before, key=lambda v: v[:2])[2] or {}).get(field) if before else None
+
+    lines = {r.id: r for r in trade.order_detail_facts(spark, sf001).collect()}
+    found = trade.order_detail_as_of(spark, sf001).collect()
+    assert len(found) == len(lines)
+    for r in found:
+        line = lines[r.id]
+        assert r.sku_name == then("sku_info", line.sku_id, r.ts_ms, "sku_name")
+        assert r.province_name == then("base_province", line.province_id, r.ts_ms, "name") and r.user_level == then("user_info", line.user_id, r.ts_ms, "user_level")
+        assert (r.price_gap is None) == (r.list_price is None) and (r.list_price is None or r.price_gap == r.order_price - r.list_price)
+
+
+def test_page_paths_add_up(spark, sf001):
+    visits = defaultdict(list)
+    for r in traffic_logs.log_cleaning_split(spark, sf001).where("kind = 'page' and page_id is not null and ts is not null").join(
+            logs.records(traffic_logs.app_logs(spark, sf001)).select("log_id", F.col("common.sid").alias("sid")), "log_id").collect():
+        if r.sid is not None:
+            visits[r.sid].append((r.ts, r.log_id, r.page_id))
+    want = Counter()
+    for pages in visits.values():
+        pages.sort()
+        want.update(((date(1970, 1, 1) + timedelta(milliseconds=ts + 8 * 3_600_000)).isoformat(), page, after) for (ts, _, page), after in zip(pages, [*[p[2] for p in pages[1:]], None]))
+    assert {(r.cur_date, r.page_id, r.next_page_id): r.path_count for r in reports.page_path_daily(spark, sf001).collect()} == want

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemart.functions.times import DAY_MS
 from tidemart.functions.values import as_long, as_money
+from tidemart.operators.attribution import last_event_before
 from tidemart.operators.cdc import final_table, row_image, table_changes
 
 DICTIONARY = "base_dic"
@@ -61,6 +63,19 @@ def decode_as_of(df: DataFrame, versions: DataFrame, code_col: str, time_col: st
     return df.join(v, cond).drop("_code", "valid_from", "valid_to")
 
 
+def image_as_of(df: DataFrame, changes: DataFrame, table: str, key: str, time: str, cells: dict[str, str]) -> DataFrame:
+    """Attach fields of a base table's row as it was at each row's ``time``: ``cells`` maps fields to new columns.
+
+    The row's latest change not after that time decides. A deleted or unknown row
+    gives nulls. Neither side is broadcast, and no row meets more than one change.
+    """
+    image = row_image()
+    events = table_changes(changes, table).select(
+        as_long(image["id"]).alias(key), F.col("ts_ms").alias("_changed"), "seq",
+        *[F.when(F.col("op") != "d", F.col("after")[c]).alias(n) for c, n in cells.items()])
+    return last_event_before(df, events, key, time, "_changed", "seq", list(cells.values()), slice_ms=DAY_MS)
+
+
 def _final(changes: DataFrame, table: str) -> DataFrame:
     return final_table(changes, table).select(F.col("row").alias("r"))
 

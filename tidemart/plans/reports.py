@@ -100,3 +100,15 @@ def order_channel_attribution(spark: SparkSession, root: str) -> DataFrame:
     credited = last_event_before(orders, visits, "uid", "order_ms", "ts", "log_id", ["ch"])
     return credited.groupBy(date_text("order_ms").alias("cur_date"), "ch").agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("amount").cast("decimal(38,2)").alias("order_amount"))
+
+
+def page_path_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and page, which page came next in the visit and how many visits ended there.
+
+    A visit is sorted in one task, with spilling; its length needs no memory.
+    """
+    pages = logs.records(traffic_logs.app_logs(spark, root)).where(F.col("start").isNull()).select(
+        F.col("common.sid").alias("sid"), F.col("page.page_id").alias("page_id"), "ts", "log_id").dropna()
+    visit = Window.partitionBy("sid").orderBy("ts", "log_id")
+    return (pages.select(date_text("ts").alias("cur_date"), "page_id", F.lead("page_id").over(visit).alias("next_page_id"))
+            .groupBy("cur_date", "page_id", "next_page_id").agg(F.count(F.lit(1)).alias("path_count")))

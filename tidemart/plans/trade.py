@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemart.functions.values import as_money
 from tidemart.operators import dims, facts, summaries
 from tidemart.operators.cdc import CHANGE_OPS, decode_changes
-from tidemart.plans.changes import changes
+from tidemart.plans.changes import all_changes, changes
 from tidemart.session import scratch_path
 from tidemart.sources import sinks
 from tidemart.sources.topics import DB_CHANGES, DIM_CHANGES, read_topic
@@ -99,6 +101,20 @@ def order_detail_enriched(spark: SparkSession, root: str) -> DataFrame:
                     "province_name", "split_total_amount", "date_id")
 
 
+def order_detail_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines with the product name, list price, province name and customer level valid when they were ordered."""
+    orders = changes(spark, root, DB_CHANGES, ["order_detail", "order_info"])
+    lines = facts.order_lines(orders).join(facts.order_headers(orders), "order_id").select(
+        "id", "order_id", "ts_ms", "sku_id", "province_id", "user_id", "order_price")
+    base = all_changes(spark, root, ["sku_info", "base_province", "user_info"])
+    for key, table, cells in (("sku_id", "sku_info", {"sku_name": "sku_name", "price": "list_price"}),
+                              ("province_id", "base_province", {"name": "province_name"}), ("user_id", "user_info", {"user_level": "user_level"})):
+        lines = dims.image_as_of(lines, base, table, key, "ts_ms", cells)
+    price = as_money(F.col("list_price"))
+    return lines.select("id", "order_id", "ts_ms", "sku_id", "sku_name", "province_name", "user_level", "order_price",
+                        price.alias("list_price"), (F.col("order_price") - price).cast("decimal(17,2)").alias("price_gap"))
+
+
 def sku_order_retractions(spark: SparkSession, root: str) -> DataFrame:
     """Signed correction rows for order lines repeated by header changes."""
     return facts.order_line_retractions(changes(spark, root, DB_CHANGES, ["order_detail", "order_info"]))

@@ -21,6 +21,7 @@ from tidemart.functions.times import date_text
 from tidemart.functions.values import as_long
 from tidemart.operators import cdc, facts, logs, summaries
 from tidemart.sources.sinks import exists, merge_differences, read_totals
+from tidemart.streaming.jobs import read_upserts
 
 # Keys are dealt into BUCKETS folders, of which a batch reads those it has keys of.
 # Every FOLD batches all that is kept goes into one table, so a batch never reads more than FOLD tables.
@@ -43,7 +44,7 @@ class Summary:
     schema: str
 
 
-def _known_before(spark: SparkSession, path: str, batch_id: int, summary: Summary, schema) -> DataFrame:
+def _known_before(spark: SparkSession, path: str, batch_id: int, fold: Callable[[DataFrame], DataFrame], schema) -> DataFrame:
     """What earlier batches left: the last folded table and the batches since."""
     def read(start: int, end: int) -> DataFrame:
         places = [f"{path}/part=folded-{start}", *[f"{path}/part=batch-{n}" for n in range(start, end)]]
@@ -53,11 +54,31 @@ def _known_before(spark: SparkSession, path: str, batch_id: int, summary: Summar
     start = batch_id - batch_id % FOLD
     if start and start == batch_id:
         # Bucket by bucket: keys stay together.
-        folded = summary.fold(read(start - FOLD, start)).select(*schema.names)
+        folded = fold(read(start - FOLD, start)).select(*schema.names)
         folded.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/part=folded-{start}")
     return read(start, batch_id)
 
 
+def _take_in(new: DataFrame, path: str, batch_id: int, fold: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Keep the batch's rows below ``path``; returns what was known before of its keys, and its own rows."""
+    spark = new.sparkSession
+    new = new.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(BUCKETS)).cast("int"))
+    new.write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/part=batch-{batch_id}")
+    new = spark.read.schema(new.schema).parquet(f"{path}/part=batch-{batch_id}")
+    buckets = [r.bucket for r in new.select("bucket").distinct().collect()]
+    before = _known_before(spark, path, batch_id, fold, new.schema)
+    return before.where(F.col("bucket").isin(buckets)).join(new.select("key").distinct(), "key", "left_semi").select(*new.columns), new
+
+
+def _start(raw: DataFrame, run: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, interval: str | None) -> StreamingQuery:
+    writer = raw.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=interval)
+    return writer.start()
+
+
 def corrected_stream(raw: DataFrame, summary: Summary, out: str, checkpoint: str, available_now: bool = True,
                      interval: str | None = None) -> StreamingQuery:
     """Keep the summary of a topic in the serving table at ``out``/totals; read it with ``read_corrected``.
@@ -65,28 +86,16 @@ def corrected_stream(raw: DataFrame, summary: Summary, out: str, checkpoint: str
     Tables of a batch are named by its id and written before the totals change, so a
     restart or a replayed batch leaves the same totals. What is known never expires.
     """
-    spark = raw.sparkSession
-
     def run(batch: DataFrame, batch_id: int) -> None:
-        new = summary.fold(summary.known(batch))
-        new = new.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(BUCKETS)).cast("int"))
-        new.write.mode("overwrite").partitionBy("bucket").parquet(f"{out}/known/part=batch-{batch_id}")
-        new = spark.read.schema(new.schema).parquet(f"{out}/known/part=batch-{batch_id}")
-        buckets = [r.bucket for r in new.select("bucket").distinct().collect()]
-        before = _known_before(spark, f"{out}/known", batch_id, summary, new.schema)
-        before = before.where(F.col("bucket").isin(buckets)).join(new.select("key").distinct(), "key", "left_semi").select(*new.columns).persist()
+        before, new = _take_in(summary.fold(summary.known(batch)), f"{out}/known", batch_id, summary.fold)
+        before = before.persist()
         now = summary.totals(summary.fold(before.unionByName(new)))
         back = summary.totals(summary.fold(before)).select("_w", *summary.groups, *[(-F.col(m)).cast(now.schema[m].dataType).alias(m) for m in summary.measures])
         changed = now.select(*back.columns).unionByName(back).withColumn("day", date_text("_w", "yyyyMMdd").cast("int"))
         merge_differences(changed, f"{out}/totals", ["_w", *summary.groups], summary.measures, batch_id)
         before.unpersist()
 
-    writer = raw.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif interval:
-        writer = writer.trigger(processingTime=interval)
-    return writer.start()
+    return _start(raw, run, checkpoint, available_now, interval)
 
 
 def read_corrected(spark: SparkSession, summary: Summary, out: str) -> DataFrame:
@@ -96,13 +105,15 @@ def read_corrected(spark: SparkSession, summary: Summary, out: str) -> DataFrame
 
 # Fields of order lines and headers that the order summaries need.
 ORDER_FIELDS = ["id", "order_id", "sku_id", "sku_num", "order_price", "split_activity_amount", "split_coupon_amount", "split_total_amount", "user_id", "province_id"]
+# And those of whole lines with their activity and coupon.
+LINE_FIELDS = [*ORDER_FIELDS, "sku_name", "create_time", "order_detail_id", "activity_id", "activity_rule_id", "coupon_id"]
 
 
-def _order_inserts(batch: DataFrame) -> DataFrame:
-    inserts = cdc.decode_changes(batch, ["order_detail", "order_info"], redeliveries=True).where("op = 'c'")
+def _order_inserts(batch: DataFrame, tables: tuple[str, ...] = ("order_detail", "order_info"), fields: list[str] = ORDER_FIELDS) -> DataFrame:
+    inserts = cdc.decode_changes(batch, tables, redeliveries=True).where("op = 'c'")
     order = F.when(F.col("table_name") == "order_info", F.col("after")["id"]).otherwise(F.col("after")["order_id"])
     return inserts.select(as_long(order).alias("key"), "seq", "arrival_time", "table_name", "op", "ts_ms", "digest",
-                          F.map_filter("after", lambda k, v: k.isin(ORDER_FIELDS)).alias("after")).where("key is not null")
+                          F.map_filter("after", lambda k, v: k.isin(fields)).alias("after")).where("key is not null")
 
 
 def _first_deliveries(rows: DataFrame) -> DataFrame:
@@ -152,3 +163,25 @@ def read_province_orders(spark: SparkSession, out: str, provinces: DataFrame) ->
 def read_views(spark: SparkSession, summary: Summary, out: str) -> DataFrame:
     """Login or page-view counts per 10 seconds."""
     return summaries.labelled(read_corrected(spark, summary, out), summaries.TEN_SECONDS, summary.measures)
+
+
+def order_detail_stream(raw: DataFrame, out: str, checkpoint: str, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Order lines as soon as their order is known, corrected when an activity or coupon comes later.
+
+    Each batch writes the lines of the orders it touches; read them with
+    ``read_order_details``, where a line's latest row stands for it. All messages name
+    their order, by which they are kept; they never expire.
+    """
+    tables = ("order_detail", "order_info", "order_detail_activity", "order_detail_coupon")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        before, new = _take_in(_first_deliveries(_order_inserts(batch, tables, LINE_FIELDS)), f"{out}/known", batch_id, _first_deliveries)
+        lines = facts.order_details(_first_deliveries(before.unionByName(new)))
+        lines.write.mode("overwrite").parquet(f"{out}/lines/batch_id={batch_id}")
+
+    return _start(raw, run, checkpoint, available_now, interval)
+
+
+def read_order_details(spark: SparkSession, out: str) -> DataFrame:
+    """One row per order line, as last corrected."""
+    return read_upserts(spark, f"{out}/lines", ["id"]).select(*facts.DETAIL_COLUMNS)
