@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tidemart.llm import decontamination, embeddings, extraction, language, minhash, mixing, pseudonyms, urls, warc
 from tidemart.llm.common import components, words_of
+from tidemart.llm.jobs import KEY_SETTING, pseudonym_key
 from tidemart.session import scratch_path
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -183,6 +184,27 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_sources(df.limit(0)).count() == 0
 
 
+def test_stages_keep_clean_documents_and_take_clashing_columns(spark, tmp_path):
+    rng = random.Random(12)
+    rows = [(i, " ".join(sentence(rng, 60)), "x", "web", 0) for i in range(40)]
+    rows += [(100, rows[3][1], "x", "web", 0), (101, None, "x", None, 0), (102, rows[5][1] + " more", "x", "web", 0)]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("copies", F.lit(7)).withColumn("taken", F.lit("clash"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {*range(40), 101}
+    spark.createDataFrame([(1, rows[7][1])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_passages(spark, kept, str(tmp_path))
+    assert {r.doc_id for r in clean.collect()} == {*range(40), 101} - {7}
+    private = corpus_pipeline.replace_personal_data(spark, clean, "")
+    assert {r.doc_id: r.text for r in private.collect()} == {r.doc_id: r.text for r in clean.collect()}
+    mixed = corpus_pipeline.mix(spark, private, "").collect()
+    assert {r.doc_id for r in mixed} == {*range(40)} - {7} and all(r.copies == 1 and r.taken >= 60 for r in mixed)
+
+
+def test_pseudonyms_have_a_key_of_their_own(spark):
+    spark.conf.unset(KEY_SETTING)
+    assert len(pseudonym_key(spark)) == 64 and pseudonym_key(spark) == pseudonym_key(spark)
+
+
 def test_targets_share_the_excess():
     sizes, weights = {"a": 10, "b": 500, "c": 400, "d": 5}, {"a": 5, "b": 2, "c": 1, "d": 5}
     left, open_, out = 915.0, set(sizes), {}

@@ -15,7 +15,8 @@ def test_link_calls(spark):
     results = [(1, 2, "a", 'say "hi"'), (1, 4, "b", None), (1, 6, "c", "r"), (1, 7, "c", "again"), (1, 8, "zz", "r"), (2, 3, "a", "r")]
     tools = spark.sql("""select 'find' tool, array(named_struct('name','q','type','string','required',true),
                          named_struct('name','n','type','integer','required',false)) parameters""")
-    rows = link_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"), tools).collect()
+    clash = lambda df: df.selectExpr("*", "1 as depth", "2 as first_turn", "3 as parameters", "4 as called")
+    rows = link_calls(clash(spark.createDataFrame(calls, CALLS)), spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string").selectExpr("*", "1 as answer_turn", "2 as depth"), tools).collect()
     state = {(r.conv_id, r.turn, r.call_id, r.kind): (r.status, r.depth) for r in rows}
     assert len(rows) == len(calls) + len(results)
     assert [state[1, t, c, "call"] for t, c in ((1, "a"), (3, "b"), (5, "c"))] == [("ok", 0), ("ok", 1), ("ok", 2)]

@@ -3,6 +3,8 @@ the folder holds the tables as ``<name>.parquet``."""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The key from the session; without one, pseudonyms are those of an empty key and no secret."""
-    return spark.conf.get(KEY_SETTING, "")
+    """The key from the session. Without one the session gets a random key: nobody can undo its
+    pseudonyms, but they agree with those of no other session."""
+    if not spark.conf.get(KEY_SETTING, ""):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

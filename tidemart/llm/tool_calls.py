@@ -67,7 +67,10 @@ def link_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFr
     ``ok``, ``orphan`` (no such call) or ``repeated``. ``message`` is JSON with
     sorted keys and no spaces. Of rows with equal identifiers the first by turn
     counts. Rows with a null conversation or identifier are linked to nothing.
+    Other columns are left out.
     """
+    calls = calls.select(*KEY, "turn", "tool", "arguments", "needs")
+    results = results.select(*KEY, "turn", "content")
     first = lambda df: df.groupBy(KEY).agg(F.min("turn").alias("first_turn"))
     answered = first(results).select(*KEY, F.col("first_turn").alias("answer_turn"))
     known = tools.select("tool", "parameters").dropDuplicates(["tool"])

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Terms that block by themselves, and terms that block when several occur.
+# Terms that block by themselves, and terms that block when several occur: a start, to be replaced by a list of one's own.
 STRICT = ("adult", "casino", "escort", "gambling", "malware", "phishing", "porn", "spam", "viagra", "warez", "xxx")
 SOFT = ("bet", "bets", "bonus", "cheap", "click", "crack", "deal", "deals", "farm", "free", "hot", "loan", "loans",
         "lottery", "pill", "pills", "poker", "prize", "sex", "slots", "torrent", "win", "winner")
@@ -51,14 +51,16 @@ def vocabulary_verdict(url: Column, strict: tuple[str, ...] = STRICT, soft: tupl
     return F.pandas_udf(judge, "string")(url)
 
 
-def judge_urls(df: DataFrame, rules: list[tuple[str, str, str]], url: str = "url") -> DataFrame:
+def judge_urls(df: DataFrame, rules: list[tuple[str, str, str]], url: str = "url",
+               strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT, soft_terms: int = SOFT_TERMS) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to ``df``; columns of those names are replaced.
 
     A rule is (verdict, host, path). It fits its host and all subdomains when
     the URL's path starts with the rule's path; of several the longest wins,
     and its verdict and ``host + path`` are returned. Other URLs get a null
     rule and the verdict of the vocabulary, which is ``allow`` for a null or
-    empty URL. The path is never changed, nor is the port parted from the host.
+    empty URL. ``strict`` and ``soft`` are that vocabulary; the defaults are a few
+    English terms to start from. The path is never changed, nor is the port parted from the host.
     """
     df = df.drop("host", "path", "rule", "verdict").withColumn("_url", F.col(url))
     host, path = host_and_path(F.col("_url"))
@@ -67,6 +69,6 @@ def judge_urls(df: DataFrame, rules: list[tuple[str, str, str]], url: str = "url
     fits = lambda r: (F.concat(F.lit("."), "host").endswith("." + r[1])) & F.col("path").startswith(r[2])
     winner = reduce(lambda other, r: F.when(fits(r), F.struct(F.lit(r[1] + r[2]).alias("rule"), F.lit(r[0]).alias("verdict")))
                     .otherwise(other), ordered, F.lit(None).cast("struct<rule:string,verdict:string>"))
-    return (df.withColumn("_rule", winner).withColumn("_vocabulary", vocabulary_verdict(F.col("_url")))
+    return (df.withColumn("_rule", winner).withColumn("_vocabulary", vocabulary_verdict(F.col("_url"), strict, soft, soft_terms))
             .select("*", "_rule.rule", F.coalesce("_rule.verdict", "_vocabulary").alias("verdict"))
             .drop("_rule", "_vocabulary", "_url"))
