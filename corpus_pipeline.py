@@ -44,7 +44,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents of the mix, with the number of ``copies`` and the words ``taken``."""
+    """The documents of the mix, with the number of ``copies`` and the words ``taken``; columns of those names are replaced."""
+    docs = docs.drop("copies", "taken", "row_hash")
     plan = mixing.mix_sources(docs).where("copies > 0").select("row_hash", "copies", "taken").dropDuplicates(["row_hash"])
     return docs.withColumn("row_hash", F.xxhash64("doc_id", "text")).join(plan, "row_hash").select(*docs.columns, "copies", "taken")
 
