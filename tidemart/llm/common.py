@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: staged tables, word hashing, components."""
+"""Helpers shared by the text operators: word hashing, components, tasks for pairs."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.session import scratch_path
+from tidemart.operators.groups import connected_groups
+from tidemart.session import staged
 
 # ASCII punctuation and control characters part words; so does what SEPARATORS holds.
 _PART = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
@@ -21,14 +22,6 @@ SHINGLE_WORDS = 5
 SLICE_CHARS = 1_500_000
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back: computed once, and
-    still there when executors are lost."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def slices(texts: list[str]) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` that hold about ``SLICE_CHARS`` characters each."""
     start = size = 0
@@ -96,34 +89,10 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of undirected ``edges`` (a, b): rows (id, component),
-    where ``component`` is the smallest id that can be reached.
-
-    Each round maps every vertex to its smallest neighbour (or itself) and
-    contracts the edges accordingly, until none is left; the number of rounds
-    grows with the logarithm of the longest chain. A vertex with very many
-    neighbours only meets partial minima, never a list of its neighbours.
-    """
-    edges = staged(edges.where("a <> b").select(F.least("a", "b").alias("a"),
-                                                F.greatest("a", "b").alias("b")).distinct(), "edges")
-    mapping = None
-    while not edges.isEmpty():
-        both = edges.select(F.col("a").alias("id"), F.col("b").alias("to")).union(
-            edges.select(F.col("b"), F.col("a")))
-        step = staged(both.groupBy("id").agg(F.least(F.col("id"), F.min("to")).alias("to")), "step")
-        if mapping is None:
-            mapping = step.select("id", F.col("to").alias("component"))
-        else:
-            mapping = staged(
-                mapping.join(step.select(F.col("id").alias("component"), "to"), "component", "left")
-                .select("id", F.coalesce("to", "component").alias("component")), "mapping")
-        edges = staged(
-            edges.join(step.select(F.col("id").alias("a"), F.col("to").alias("a2")), "a")
-            .join(step.select(F.col("id").alias("b"), F.col("to").alias("b2")), "b")
-            .where("a2 <> b2")
-            .select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b")).distinct(), "edges")
-    if mapping is None:
-        return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    return mapping
+    where ``component`` is the smallest id that can be reached."""
+    groups = connected_groups(edges)
+    smallest = groups.groupBy("root").agg(F.min("id").alias("component"))
+    return groups.join(smallest, "root").select("id", "component")
 
 
 def link_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.common import block_tasks, components, link_labels, staged
+from tidemart.llm.common import block_tasks, components, link_labels
+from tidemart.session import staged
 
 COSINE = 0.9
 # Tables of up to ONE_CELL distinct vectors are one cell; larger ones have a cell for each CELL_ROWS, up to CELLS.

@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.common import slices, staged
+from tidemart.llm.common import slices
+from tidemart.session import staged
 
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")

@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.common import block_labels, block_tasks, components, mix, shingles, slices, staged
+from tidemart.llm.common import block_labels, block_tasks, components, mix, shingles, slices
+from tidemart.session import staged
 
 BANDS = 20
 ROWS = 5

@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.common import slices, staged
+from tidemart.llm.common import slices
+from tidemart.session import staged
 
 # Three letters count if they lie within so many; each letter between them takes its share of the weight.
 SPAN = 6
