@@ -1,9 +1,8 @@
 """Connected groups in a large graph, by randomised contraction.
 
-Each round gives every node a new random priority and merges it into the neighbour of
-highest priority. Whatever the shape of the graph, also for a chain of ids in order,
-about half of the nodes or fewer remain, so the rounds grow with the logarithm of the
-graph. A node with very many neighbours only meets partial minima, never a list of them.
+Each round merges every node into its neighbour of best priority. Priorities are the ids at
+first and random later, so the rounds grow with the logarithm of the graph also for a
+chain of ids in order. They stay for two rounds, in which any star becomes one node. A node with very many neighbours only meets partial minima, never a list of them.
 """
 
 from __future__ import annotations
@@ -24,7 +23,9 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     steps: list[DataFrame] = []
     while not edges.isEmpty():
         def ranked(node: str) -> Column:
-            return F.struct(F.xxhash64(node, F.lit(len(steps))).alias("priority"), F.col(node).alias("node"))
+            seed = len(steps) // 2
+            priority = F.xxhash64(node, F.lit(seed)) if seed else F.lit(0).cast("long")
+            return F.struct(priority.alias("priority"), F.col(node).alias("node"))
 
         both = edges.select(F.col("a").alias("id"), F.col("b").alias("other")).union(edges.select("b", "a"))
         step = staged(both.groupBy("id").agg(F.min(ranked("other")).alias("best"))
