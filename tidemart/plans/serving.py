@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tidemart.operators import rules
 from tidemart.plans import trade, traffic
 from tidemart.plans.changes import all_changes, changes, dimension_sync
-from tidemart.session import scratch_path, shared_dir
+from tidemart.session import scratch_path, shared_dir, staged
 from tidemart.sources import sinks
 from tidemart.sources.topics import RULE_CHANGES
 
@@ -27,7 +27,8 @@ def summary_load_idempotent(spark: SparkSession, root: str) -> DataFrame:
     replay leaves the table as it was.
     """
     path = scratch_path(spark, "serving_traffic")
-    summary = traffic.traffic_channel_window(spark, root)
+    # Worked out once, for both loads.
+    summary = staged(traffic.traffic_channel_window(spark, root), "traffic_summary")
     sinks.write_serving(summary, path, TRAFFIC_KEYS, batch_id=0)
     sinks.write_serving(summary, path, TRAFFIC_KEYS, batch_id=0)
     return sinks.read_serving(spark, path, summary.columns)

@@ -8,12 +8,23 @@ from pyspark.sql import functions as F
 from tidemart.functions.times import DAY_MS
 from tidemart.operators import logs, summaries, text
 from tidemart.plans.traffic_logs import app_logs
+from tidemart.session import staged
 from tidemart.sources.topics import LEXICON_FILES, read_table
 
 
 def pages(spark: SparkSession, root: str, repair: bool = False) -> DataFrame:
-    """Page rows of the log; only summaries by ``is_new`` pay for its repair."""
-    return logs.page_rows(app_logs(spark, root), repair)
+    """Page rows of the log; only summaries by ``is_new`` pay for its repair.
+
+    The repair and the summaries read the records several times, so those are
+    parsed once and staged without the parts that no page row has.
+    """
+    if not repair:
+        return logs.page_rows(app_logs(spark, root), repair)
+    records = logs.records(app_logs(spark, root))
+    unused = ["value", "err", "displays", "actions"]
+    empty = {c: F.lit(None).cast(records.schema[c].dataType) for c in unused}
+    kept = staged(records.drop(*unused), "log_records").withColumns(empty)
+    return logs.split_log(logs.repair_is_new(kept), ["page"])
 
 
 def traffic_channel_window(spark: SparkSession, root: str) -> DataFrame:
