@@ -124,6 +124,8 @@ def mine(df: DataFrame, anchors: Column, id_column: str = "vec_id", vector: str
         right = rows.withColumn("windows", no_window).withColumn("own", F.lit(False)).withColumn("b", block(row_blocks)).withColumn("a", every(anchor_blocks))
 
         def task(frame: pd.DataFrame) -> pd.DataFrame:
+            # Numbers compare faster than texts.
+            frame = frame.assign(label=pd.factorize(frame["label"])[0])
             sides = []
             for side in (frame[frame["own"]], frame[~frame["own"]]):
                 sides.append((side, _matrix(side["vector"], width), (side["norm"].to_numpy(), _matrix(side["angles"], len(directions)))))
@@ -145,19 +147,21 @@ def mine(df: DataFrame, anchors: Column, id_column: str = "vec_id", vector: str
         return [(ask["id"].iloc[i], ids[j], int(scores[i, j])) for i, j in _best(scores, ids, positives)]
 
     def hardest(ask, asked, rest, vectors, least, most) -> list:
-        ids = rest["id"].to_numpy()
+        ids, names, windows = rest["id"].to_numpy(), ask["id"].to_numpy(), ask["windows"].tolist()
+        # Below zero a window is empty. A row is scored once, if it can fall between an anchor's lowest and highest bounds.
+        ends = [[w["score"] for w in own if w["score"] >= 0] for own in windows]
+        bottom = np.array([low * min(e) if e else np.inf for e in ends])[:, None]
+        top = np.array([high * max(e) if e else -np.inf for e in ends])[:, None]
         other = ask["label"].to_numpy()[:, None] != rest["label"].to_numpy()
-        windows = ask["windows"].tolist()
         found = []
-        for k in range(max(map(len, windows))):
-            # Anchors with fewer positives have an empty window here.
-            score = np.array([w[k]["score"] if k < len(w) else -1 for w in windows])
-            bottom, top = (low * score)[:, None], np.where(score < 0, -np.inf, high * score)[:, None]
-            inside = other & (100 * least >= bottom) & (100 * most <= top)
-            wanted = other & (100 * most >= bottom) & (100 * least <= top) & (most >= _kth(least, inside, negatives)[:, None])
-            scores = _scores(asked, vectors, wanted)
-            scores[(100 * scores < bottom) | (100 * scores > top)] = -np.inf
-            found += [(ask["id"].iloc[i], windows[i][k]["id"], int(score[i]), ids[j], int(scores[i, j])) for i, j in _best(scores, ids, negatives)]
+        for i, scores in enumerate(_scores(asked, vectors, other & (100 * most >= bottom) & (100 * least <= top))):
+            ranked = np.sort(scores[np.isfinite(scores)])
+            for w in windows[i]:
+                start, end = np.searchsorted(100 * ranked, low * w["score"]), np.searchsorted(100 * ranked, high * w["score"], "right")
+                if start >= end:
+                    continue
+                some = np.flatnonzero((scores >= ranked[max(start, end - negatives)]) & (scores <= ranked[end - 1]))
+                found += [(names[i], w["id"], w["score"], ids[j], int(scores[j])) for j in some[np.lexsort((ids[some], -scores[some]))][:negatives]]
         return found
 
     asking = rows.where("anchor")
